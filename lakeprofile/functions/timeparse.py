@@ -35,7 +35,11 @@ MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "
 EARLIEST_TIME = "1677-09-22 00:00:00"
 LATEST_TIME = "2262-04-11 23:59:59.999999"
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+EPOCH_TEXT = "1970-01-01 00:00:00"
+
+
+def _epoch() -> Column:
+    return F.lit(EPOCH_TEXT).cast(T.TimestampNTZType())
 
 _MICROS_PER_UNIT = {"us": 1, "ms": 1_000, "s": 1_000_000}
 
@@ -119,19 +123,19 @@ def epoch_to_time(raw: Column, unit: str = "ns") -> Column:
         micros = v * F.lit(_MICROS_PER_UNIT[unit])
     else:
         raise ValueError(f"unknown epoch unit {unit!r}; use ns, us, ms or s")
-    return F.timestamp_add("MICROSECOND", micros, EPOCH)
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
 def fractional_epoch_to_time(raw: Column, unit: str = "ns") -> Column:
     """Zone-less time of a floating count since 1970, floored to microseconds; NaN gives null."""
     scale = {"ns": 1e-3, "us": 1.0, "ms": 1e3, "s": 1e6}[unit]
     micros = F.floor(raw * F.lit(scale))
-    return F.when(~F.isnan(raw), F.timestamp_add("MICROSECOND", micros.cast("long"), EPOCH))
+    return F.when(~F.isnan(raw), F.timestamp_add("MICROSECOND", micros.cast("long"), _epoch()))
 
 
 def instant_to_time(raw: Column) -> Column:
     """Zone-less UTC time of a Spark TIMESTAMP (an instant), independent of the session zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(raw), EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(raw), _epoch())
 
 
 def time_of(raw: Column, dtype: T.DataType, epoch_unit: str | None = None) -> Column:

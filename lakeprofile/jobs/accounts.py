@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from lakeprofile.functions.timeparse import parse_text_time
 from lakeprofile.jobs.tables import ACCOUNTS, TIME_COL, profile_raw, read_table
-from lakeprofile.operators.aggregate import period_counts_of_flags
-from lakeprofile.operators.cells import missing_flags, rejected_times, to_cells, valid_rows
+from lakeprofile.operators.aggregate import period_counts_of_flags, value_counts
+from lakeprofile.operators.analysis import case_space_variants as variants
+from lakeprofile.operators.analysis import monthly_missing_rate as missing_by_month
+from lakeprofile.operators.analysis import multi_type_columns as multi_types
+from lakeprofile.operators.analysis import new_values_by_month as new_values
+from lakeprofile.operators.analysis import obsolete_values as obsolete
+from lakeprofile.operators.analysis import recency, state_consistency, type_counts_by_month, type_mix
+from lakeprofile.operators.cells import missing_flags, prepare_times, rejected_times, to_cells, valid_rows
 from lakeprofile.operators.topk import top_values
 
 
@@ -70,3 +76,89 @@ def missing_flags_accounts(spark: SparkSession, root: str) -> DataFrame:
 def period_counts_from_flags_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Period counts computed cell by cell, the slow but direct definition."""
     return period_counts_of_flags(missing_flags(valid_rows(_accounts(spark, root), TIME_COL)))
+
+
+def column_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per column and inferred type: cells, distinct values and share of the column's cells."""
+    return type_mix(profile_raw(spark, root, ACCOUNTS).value_counts)
+
+
+def multi_type_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Columns whose non-missing cells have several types, with the dominant one."""
+    return multi_types(profile_raw(spark, root, ACCOUNTS).value_counts)
+
+
+def column_recency(spark: SparkSession, root: str) -> DataFrame:
+    """Per column, when a non-missing value was first and last inserted."""
+    return recency(profile_raw(spark, root, ACCOUNTS).value_counts)
+
+
+# Reference day of the obsolete-value report.
+OBSOLETE_AS_OF = "2025-01-01 00:00:00"
+
+
+def obsolete_values(spark: SparkSession, root: str, as_of: str = OBSOLETE_AS_OF) -> DataFrame:
+    """Values not inserted for a year while their column still receives data."""
+    return obsolete(profile_raw(spark, root, ACCOUNTS).value_counts, as_of)
+
+
+def new_values_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per column and month, how many values appeared for the first time."""
+    return new_values(profile_raw(spark, root, ACCOUNTS).value_counts)
+
+
+def monthly_missing_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Missing-value rate per column and month."""
+    return missing_by_month(profile_raw(spark, root, ACCOUNTS).period_counts)
+
+
+def case_space_variants_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Values of a column that differ only in case or surrounding white space."""
+    return variants(profile_raw(spark, root, ACCOUNTS).value_counts)
+
+
+def type_counts_by_month_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Cells per column, month and inferred type."""
+    return type_counts_by_month(to_cells(valid_rows(_accounts(spark, root), TIME_COL)))
+
+
+def value_counts_by_file_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Value counts per source file: the partial results an incremental run merges."""
+    rows = valid_rows(_accounts(spark, root), TIME_COL)
+    cols = [c for c in rows.columns if c != "inserted_at"]
+    return value_counts(rows, cols, by=("source_file",))
+
+
+def rejects_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per source file: rows, rows rejected for their insertion time, and the reject share."""
+    timed = prepare_times(_accounts(spark, root), TIME_COL)
+    return (
+        timed.groupBy("source_file")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("inserted_at").isNull()).alias("rejected"))
+        .withColumn("reject_rate", F.col("rejected").cast("double") / F.col("rows").cast("double"))
+    )
+
+
+def profile_invariants_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Per column, whether value counts, period counts and row totals agree."""
+    profile = profile_raw(spark, root, ACCOUNTS)
+    per_col = state_consistency(profile.value_counts, profile.period_counts, ())
+    totals = prepare_times(_accounts(spark, root), TIME_COL).agg(
+        F.count("inserted_at").alias("valid_rows"), F.count(F.lit(1)).alias("input_rows")
+    )
+    j = per_col.withColumn("_one", F.lit(1)).join(totals.withColumn("_one", F.lit(1)), "_one")
+    ok = (
+        (F.col("value_cells") == F.col("period_cells"))
+        & (F.col("value_cells") == F.col("valid_rows"))
+        & (F.col("value_missing") == F.col("period_missing"))
+    )
+    return j.select(
+        "col_name",
+        F.col("value_cells").alias("cells"),
+        "period_cells",
+        F.col("value_missing").alias("missing"),
+        "period_missing",
+        "valid_rows",
+        (F.col("input_rows") - F.col("valid_rows")).alias("rejected_rows"),
+        ok.alias("ok"),
+    )

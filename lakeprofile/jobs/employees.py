@@ -43,8 +43,3 @@ def epoch_insertion_times_employees(spark: SparkSession, root: str) -> DataFrame
         epoch_to_time(F.col(TIME_COL), "ns").alias("inserted_at"),
         "cnt",
     )
-
-
-def profile_employees_first_run(spark: SparkSession, root: str) -> DataFrame:
-    """First full profile: value counts with the top-10 rank."""
-    return profile_raw(spark, root, EMPLOYEES).ranked_values(10)

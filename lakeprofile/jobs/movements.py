@@ -34,10 +34,6 @@ def native_cells_movements(spark: SparkSession, root: str) -> DataFrame:
     return profile_raw(spark, root, MOVEMENTS).value_counts.select("col_name", "vtype", "value")
 
 
-def profile_movements_first_run(spark: SparkSession, root: str) -> DataFrame:
-    """First full profile: value counts with the top-10 rank; the other results are written by the lake job."""
-    return profile_raw(spark, root, MOVEMENTS).ranked_values(10)
-
 
 def column_missing_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per column, the share of null, NaN or empty cells over all valid rows."""
