@@ -70,96 +70,93 @@ def _sci(digits: Column, exp10: Column) -> Column:
     return F.concat(digits.substr(1, 1), F.lit("."), rest, F.lit("E"), exp10.cast("string"))
 
 
-def with_shortest_numbers(df: DataFrame, kind: str, raw: str, out: str) -> DataFrame:
-    """Add ``out``: the shortest text that reads back to the same number, in Java's layout.
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` bound once, like a SQL ``LET``.
 
-    Rows whose ``kind`` is a pending double or float carry in ``raw`` Spark's
-    text of a finite number.  That text always reads back exactly, but the JVM
-    may print a digit more than needed; this keeps the fewest digits that still
-    read back (rounding Spark's digits down or up), then lays them out as
-    ``17.542``, ``1.0E7`` or ``1.0E-4``: plain from 1e-3 up to 1e7, scientific
-    outside.  Other rows get null.
+    Binding through a one-element ``transform`` keeps each intermediate value
+    a single node of the expression tree, so the optimizer can push filters
+    through this expression without copying it many times over.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def shortest_number(kind: Column, raw: Column) -> Column:
+    """The shortest text that reads back to the same number, in Java's layout; null unless pending.
 
-    The work is split over several projections so that each intermediate value
-    is computed once per row and the expression trees stay small.
+    ``kind`` marks a pending double or float whose ``raw`` is Spark's text of
+    a finite number.  That text always reads back exactly, but the JVM may
+    print a digit more than needed; this keeps the fewest digits that still
+    read back (rounding Spark's digits down or up), then lays them out as
+    ``17.542``, ``1.0E7`` or ``1.0E-4``: plain from 1e-3 up to 1e7,
+    scientific outside.
     """
-    k, r = F.col(kind), F.col(raw)
+    k, r = kind, raw
     pending = k.isin(PENDING_DOUBLE, PENDING_FLOAT) & ~r.isin("0.0", "-0.0")
     body = F.regexp_replace(r, "^-", "")
     mant = F.substring_index(body, "E", 1)
     ip = F.substring_index(mant, ".", 1)
     fp = F.when(mant.contains("."), F.substring_index(mant, ".", -1)).otherwise(F.lit(""))
     exp = F.when(body.contains("E"), F.substring_index(body, "E", -1).try_cast("int")).otherwise(F.lit(0))
-    staged = df.withColumn(
-        "__n0",
-        F.when(
-            pending,
-            F.struct(
-                F.when(r.startswith("-"), F.lit("-")).otherwise(F.lit("")).alias("sign"),
-                F.concat(ip, fp).alias("all"),
-                (exp + F.length(ip) - 1).alias("lead_exp"),
-                (k == PENDING_FLOAT).alias("is_float"),
-            ),
-        ),
+    parsed = F.struct(
+        F.when(r.startswith("-"), F.lit("-")).otherwise(F.lit("")).alias("sign"),
+        F.concat(ip, fp).alias("all"),
+        (exp + F.length(ip) - 1).alias("lead_exp"),
+        (k == PENDING_FLOAT).alias("is_float"),
     )
-    n0 = F.col("__n0")
-    no_lead = F.regexp_replace(n0["all"], "^0+", "")
-    staged = staged.withColumn(
-        "__n1",
-        F.when(
-            n0.isNotNull(),
-            F.struct(
-                n0["sign"].alias("sign"),
-                F.regexp_replace(no_lead, "0+$", "").alias("digits"),
-                (n0["lead_exp"] - (F.length(n0["all"]) - F.length(no_lead))).alias("exp10"),
-                n0["is_float"].alias("is_float"),
-            ),
-        ),
-    ).drop("__n0")
-    n1 = F.col("__n1")
-    digits, exp10, sign, is_float = n1["digits"], n1["exp10"], n1["sign"], n1["is_float"]
-
-    def reads_back(text: Column) -> Column:
-        as_float = text.try_cast("float") == r.try_cast("float")
-        as_double = text.try_cast("double") == r.try_cast("double")
-        return F.when(is_float, as_float).otherwise(as_double)
-
-    def candidate(j: Column) -> Column:
-        lo = digits.substr(F.lit(1), j)
-        hi = (lo.try_cast("long") + 1).cast("string")
-        hi_exp = exp10 + F.length(hi) - j
-        lo_ok = reads_back(F.concat(sign, _sci(lo, exp10)))
-        hi_ok = reads_back(F.concat(sign, _sci(hi, hi_exp)))
-        round_up = digits.substr(j + 1, F.lit(1)) >= F.lit("5")
-        lo_pick = F.struct(lo.alias("d"), exp10.alias("e"))
-        hi_pick = F.struct(hi.alias("d"), hi_exp.alias("e"))
-        return F.when(round_up & hi_ok, hi_pick).when(lo_ok, lo_pick).when(hi_ok, hi_pick)
-
-    n = F.length(digits)
-    found = F.filter(F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), candidate), lambda x: x.isNotNull())
-    staged = staged.withColumn("__found", F.when(n > 1, found))
-    fnd = F.col("__found")
-    best = F.when(F.size(fnd) > 0, F.get(fnd, 0)).otherwise(F.struct(digits.alias("d"), exp10.alias("e")))
-    staged = staged.withColumn("__best", F.when(n1.isNotNull(), best)).drop("__found")
-    b = F.col("__best")
-    trimmed = F.regexp_replace(b["d"], "0+$", "")
-    staged = staged.withColumn(
-        "__best2",
-        F.when(b.isNotNull(), F.struct(F.when(trimmed == "", F.lit("0")).otherwise(trimmed).alias("d"), b["e"].alias("e"))),
-    ).drop("__best")
-    d, e = F.col("__best2")["d"], F.col("__best2")["e"]
+
+    def normalized(n0: Column) -> Column:
+        return _let(F.regexp_replace(n0["all"], "^0+", ""), lambda no_lead: F.struct(
+            n0["sign"].alias("sign"),
+            F.regexp_replace(no_lead, "0+$", "").alias("digits"),
+            (n0["lead_exp"] - (F.length(n0["all"]) - F.length(no_lead))).alias("exp10"),
+            n0["is_float"].alias("is_float"),
+        ))
+
+    def shortest(n1: Column) -> Column:
+        digits, exp10, sign, is_float = n1["digits"], n1["exp10"], n1["sign"], n1["is_float"]
+
+        def reads_back(text: Column) -> Column:
+            as_float = text.try_cast("float") == r.try_cast("float")
+            as_double = text.try_cast("double") == r.try_cast("double")
+            return F.when(is_float, as_float).otherwise(as_double)
+
+        def candidate(j: Column) -> Column:
+            lo = digits.substr(F.lit(1), j)
+            hi = (lo.try_cast("long") + 1).cast("string")
+            hi_exp = exp10 + F.length(hi) - j
+            lo_ok = reads_back(F.concat(sign, _sci(lo, exp10)))
+            hi_ok = reads_back(F.concat(sign, _sci(hi, hi_exp)))
+            round_up = digits.substr(j + 1, F.lit(1)) >= F.lit("5")
+            lo_pick = F.struct(lo.alias("d"), exp10.alias("e"))
+            hi_pick = F.struct(hi.alias("d"), hi_exp.alias("e"))
+            return F.when(round_up & hi_ok, hi_pick).when(lo_ok, lo_pick).when(hi_ok, hi_pick)
+
+        n = F.length(digits)
+        steps = F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1)))
+        found = F.filter(F.transform(steps, candidate), lambda x: x.isNotNull())
+        own = F.struct(digits.alias("d"), exp10.alias("e"))
+        best = F.when((n > 1) & (F.size(found) > 0), F.get(found, 0)).otherwise(own)
+        return F.concat(sign, _let(best, _layout))
+
+    return F.when(pending, _let(_let(parsed, normalized), shortest))
+
+
+def _layout(b: Column) -> Column:
+    """Java's layout of significant digits ``b.d`` with decimal exponent ``b.e``."""
+    return _let(F.regexp_replace(b["d"], "0+$", ""), lambda trimmed: _let(
+        F.when(trimmed == "", F.lit("0")).otherwise(trimmed),
+        lambda d: _laid_out(d, b["e"]),
+    ))
+
+
+def _laid_out(d: Column, e: Column) -> Column:
     plain_big = F.concat(
         F.rpad(d, F.greatest(e + 1, F.length(d)), "0").substr(F.lit(1), e + 1),
         F.lit("."),
         F.coalesce(F.nullif(d.substr(e + 2, F.lit(64)), F.lit("")), F.lit("0")),
     )
     plain_small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), d)
-    laid_out = (
-        F.when((e >= 0) & (e < 7), plain_big)
-        .when((e < 0) & (e >= -3), plain_small)
-        .otherwise(_sci(d, e))
-    )
-    return staged.withColumn(out, F.concat(sign, laid_out)).drop("__best2", "__n1")
+    return F.when((e >= 0) & (e < 7), plain_big).when((e < 0) & (e >= -3), plain_small).otherwise(_sci(d, e))
 
 
 def _floating_key(c: Column, pending: str) -> tuple[Column, Column]:
@@ -263,7 +260,6 @@ def _union_key(c: Column, dtype: T.StructType) -> tuple[Column, Column]:
 
 def finish_frame(df: DataFrame, kind: str = "kind", raw: str = "raw") -> DataFrame:
     """Replace the ``(kind, raw)`` cell key made by :func:`cell_key` with the final ``vtype`` and ``value``."""
-    staged = with_shortest_numbers(df, kind, raw, "__num")
     k, r = F.col(kind), F.col(raw)
     vtype = (
         F.when(k == PENDING_TEXT, text_vtype(r))
@@ -272,10 +268,10 @@ def finish_frame(df: DataFrame, kind: str = "kind", raw: str = "raw") -> DataFra
     )
     value = (
         F.when(k == PENDING_TEXT, F.coalesce(r, F.lit(NONE_TEXT)))
-        .when(F.col("__num").isNotNull(), F.col("__num"))
+        .when(k.isin(PENDING_DOUBLE, PENDING_FLOAT), F.coalesce(shortest_number(k, r), r))
         .otherwise(r)
     )
-    return staged.withColumn("vtype", vtype).withColumn("value", value).drop("__num", kind, raw)
+    return df.withColumn("vtype", vtype).withColumn("value", value).drop(kind, raw)
 
 
 def is_missing(c: Column, dtype: T.DataType) -> Column:
