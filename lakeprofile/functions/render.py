@@ -176,7 +176,7 @@ def _floating_key(c: Column, pending: str) -> tuple[Column, Column]:
     return kind, raw
 
 
-def _timestamp_text(ts: Column) -> Column:
+def timestamp_text(ts: Column) -> Column:
     """yyyy-MM-dd HH:mm:ss, plus '.' and six digits when the fraction is non-zero."""
     text = ts.cast("string")
     base = text.substr(1, 19)
@@ -226,11 +226,11 @@ def cell_key(c: Column, dtype: T.DataType) -> tuple[Column, Column]:
     elif isinstance(dtype, T.DateType):
         label, text = F.lit(DATE), c.cast("string")
     elif isinstance(dtype, T.TimestampNTZType):
-        label, text = F.lit(DATETIME), _timestamp_text(c)
+        label, text = F.lit(DATETIME), timestamp_text(c)
     elif isinstance(dtype, T.TimestampType):
         from lakeprofile.functions.timeparse import instant_to_time
 
-        label, text = F.lit(DATETIME), _timestamp_text(instant_to_time(c))
+        label, text = F.lit(DATETIME), timestamp_text(instant_to_time(c))
     elif isinstance(dtype, T.BinaryType):
         label = F.when(F.length(c) == 0, F.lit(EMPTY)).otherwise(F.lit(BYTES))
         text = F.hex(c)
