@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprofile.jobs.tables import MOVEMENTS, profile_raw
+from lakeprofile.jobs.tables import MOVEMENTS, profile_raw, read_table
+from lakeprofile.operators.cells import cell_keys, valid_rows
+from lakeprofile.operators.sketch import approx_distinct, heavy_values
 from lakeprofile.operators.topk import top_values
 
 
@@ -55,3 +57,15 @@ def column_fill_start_stop(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(filled).alias("filled_periods"),
         F.count(F.lit(1)).alias("all_periods"),
     )
+
+
+def approx_distinct_values_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Per column: exact cells and an estimate of distinct typed values, from fixed-size sketches."""
+    rows = valid_rows(read_table(spark, root, MOVEMENTS.data_table), MOVEMENTS.time_col)
+    return approx_distinct(cell_keys(rows))
+
+
+def approx_heavy_values_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Per column, the typed values holding at least 1% of its cells, found in bounded memory."""
+    rows = valid_rows(read_table(spark, root, MOVEMENTS.data_table), MOVEMENTS.time_col)
+    return heavy_values(cell_keys(rows), share=0.01)
