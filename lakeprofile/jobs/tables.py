@@ -39,8 +39,22 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of the folder with its stored schema."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one table of the folder with its stored schema, spread over the cluster's cores."""
+    return spread(spark.read.parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the scan yields fewer splits than there are cores.
+
+    A file written as one row group is read by one task, which would then do
+    the whole fan-out of rows into cells alone.  Large inputs have many more
+    splits than cores and are left as read, so they are never shuffled here;
+    filters and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def profile_raw(spark: SparkSession, root: str, table: RawTable, keep: tuple[str, ...] = ()) -> Profile:

@@ -2,7 +2,7 @@
 
 Layout: ``<out_root>/<system>/<table>/<run_id>/{valuecounts, topvalues,
 periodcounts, invalidtimes, manifest}``.  Results are written first and the
-manifest last, as a single file; a run counts as committed only when its
+manifest last; a run counts as committed only when its
 manifest exists, so a stopped run is ignored and left in place.  Run ids are
 UTC times ``yyyyMMddTHHmmssZ`` and sort as text.
 """
@@ -79,7 +79,11 @@ class RunStore:
             df.write.mode("errorifexists").parquet(f"{self.run_dir(run_id)}/{name}")
 
     def commit(self, run_id: str, manifest: DataFrame) -> None:
-        """Write the run's manifest as one file, last; its presence commits the run."""
-        manifest.select("path", "run_id").coalesce(1).write.mode("errorifexists").parquet(
+        """Write the run's manifest last; its completion marker commits the run.
+
+        The manifest is written by as many tasks as it has partitions; Spark
+        writes the marker only after every part is in place.
+        """
+        manifest.select("path", "run_id").write.mode("errorifexists").parquet(
             f"{self.run_dir(run_id)}/{MANIFEST}"
         )
