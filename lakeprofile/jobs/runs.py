@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprofile.functions.timeparse import period_of
@@ -140,9 +140,16 @@ def replay_runs_equal_full_run(spark: SparkSession, root: str, n_runs: int = 5)
     listing = readable_files(read_table(spark, root, "lake_files")).filter(
         (F.col("system_name") == MOVEMENTS.system_name) & (F.col("table_name") == MOVEMENTS.table_name)
     )
-    # One ordered pass over file metadata (one row per file) assigns the batches.
-    order = Window.orderBy("modified_at", "path")
-    numbered = listing.select("path", F.ntile(n_runs).over(order).alias("batch"))
+    # Batch boundaries are quantiles of the modification time, found by a distributed
+    # aggregation, so no single task has to sort the whole listing.
+    micros = F.unix_micros(F.col("modified_at").cast("timestamp"))
+    cuts = listing.agg(
+        F.percentile_approx(micros, [i / n_runs for i in range(1, n_runs)], 10_000).alias("cuts")
+    ).first()["cuts"] or []
+    batch = F.lit(1)
+    for c in cuts:
+        batch = batch + F.when(micros > F.lit(c), 1).otherwise(0)
+    numbered = listing.select("path", batch.alias("batch"))
     store = _new_store(spark, MOVEMENTS)
     rows = read_table(spark, root, MOVEMENTS.data_table)
     result: RunResult | None = None
