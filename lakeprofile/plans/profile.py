@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -13,16 +13,41 @@ from lakeprofile.operators.topk import top_values, with_value_rank
 from pyspark.sql import functions as F
 
 
-@dataclass(frozen=True)
 class Profile:
-    """The results of profiling one table; every field is a lazy DataFrame."""
+    """The results of profiling one table.
 
-    value_counts: DataFrame
-    period_counts: DataFrame
-    invalid_times: DataFrame
-    valid: DataFrame
-    rejected: DataFrame
-    columns: tuple[str, ...]
+    Each result is built on first use: PySpark analyses a DataFrame as soon
+    as it is defined, so a job that needs only invalid times does not pay for
+    planning the cell fan-out of value and period counts.
+    """
+
+    def __init__(self, timed: DataFrame, time_col: str, epoch_unit: str | None, columns: Sequence[str], keep: Sequence[str], source: DataFrame):
+        self._timed = timed
+        self._time_col = time_col
+        self._epoch_unit = epoch_unit
+        self._keep = tuple(keep)
+        self._source = source
+        self.columns = tuple(columns)
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        return self._timed.filter(F.col(INSERTED_AT).isNotNull())
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        return rejected_times(self._source, self._time_col, self._epoch_unit, keep=self._keep)
+
+    @cached_property
+    def value_counts(self) -> DataFrame:
+        return value_counts(self.valid, self.columns)
+
+    @cached_property
+    def period_counts(self) -> DataFrame:
+        return period_counts(self.valid, self.columns)
+
+    @cached_property
+    def invalid_times(self) -> DataFrame:
+        return invalid_times(self.rejected)
 
     def top_values(self, k: int = 10) -> DataFrame:
         return top_values(self.value_counts, k)
@@ -48,13 +73,4 @@ def profile_table(
     """
     timed = prepare_times(df, time_col, epoch_unit)
     cols = profiled_columns(df, columns, exclude)
-    valid = timed.filter(F.col(INSERTED_AT).isNotNull())
-    rejected = rejected_times(df, time_col, epoch_unit, keep=keep)
-    return Profile(
-        value_counts=value_counts(valid, cols),
-        period_counts=period_counts(valid, cols),
-        invalid_times=invalid_times(rejected),
-        valid=valid,
-        rejected=rejected,
-        columns=tuple(cols),
-    )
+    return Profile(timed, time_col, epoch_unit, cols, keep, df)
