@@ -7,9 +7,10 @@ whole band of coordinates become candidates; links are confirmed on the full
 shingle sets.
 
 Equal shingle sets are merged before banding. A band's bucket is never
-expanded into all pairs: its members are first compared with one leader each
-round, and only members that are still in different components afterwards are
-compared with each other.
+expanded into all pairs: its members are compared with one leader each round,
+the member that shares most bands with others, as the original of many edited
+copies does. Once few pairs are left in different components, or leaders no
+longer join any, these are compared as well, so that no link is missed.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from lakeprofile.llm.tables import run_hashes, saved, word_hashes
 
 UNIVERSE = 1 << 22
 BANDS, ROWS = 32, 6
-LEADER_ROUNDS = 2
+#: Pairs left per bucket member from which all of them are compared.
+FEW_PAIRS = 1
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -76,10 +78,8 @@ def _signed(size: int):
                 counts.append(len(shingles))
                 digests.append(xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 keys.append(band_keys(signature(shingles)) if len(shingles) else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "digest", "keys"],
-            )
+            columns = [pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_shingles", "digest", "keys"])
 
     return signed
 
@@ -110,7 +110,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     with_words = signed.where("id is not null and digest is not null")
     distinct = saved(
-        with_words.groupBy("digest").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("n"), F.min_by("keys", "id").alias("keys")),
+        with_words.groupBy("digest").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys")),
         "distinct-sets",
     )
     buckets = _shared_buckets(distinct)
@@ -118,15 +118,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     set_schema = T.StructType([T.StructField("id", id_type), T.StructField("shingles", T.ArrayType(T.LongType()))])
     sets = saved(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(shingle_words), set_schema), "shingle-sets")
 
-    labels = saved(buckets.select("node", F.col("node").alias("component")).distinct(), "labels")
-    for turn in range(LEADER_ROUNDS + 1):
+    labels = saved(buckets.groupBy("node").agg(F.count("*").alias("shared")).withColumn("component", F.col("node")), "labels")
+    before, last = None, False
+    while not last:
         members = saved(buckets.join(labels, "node"), "members")
-        pairs = _leader_pairs(members, turn, percent) if turn < LEADER_ROUNDS else _remaining_pairs(members, percent)
-        links = saved(_confirmed(pairs, sets, percent), "confirmed")
-        merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("lower"))
-        labels = saved(
-            labels.join(merged, "component", "left").select("node", F.coalesce("lower", "component").alias("component")), "labels"
-        )
+        left, size = _pairs_left(members)
+        # Rounds that no longer help end too: what is left has to be compared in any case.
+        last = left <= FEW_PAIRS * size or (before is not None and left > 0.8 * before)
+        before = left
+        pairs = _remaining_pairs(members, percent) if last else _leader_pairs(members, percent)
+        merged = connected_components(saved(_confirmed(pairs, sets, percent), "confirmed"))
+        merged = merged.select(F.col("node").alias("component"), F.col("component").alias("lower"))
+        joined = labels.join(merged, "component", "left")
+        labels = saved(joined.select("node", "shared", F.coalesce("lower", "component").alias("component")), "labels")
 
     groups = distinct.join(labels, distinct.first_id == labels.node, "left").select(
         "digest", F.coalesce("component", "first_id").alias("component")
@@ -159,9 +163,9 @@ def _shared_buckets(distinct: DataFrame) -> DataFrame:
     return saved(exploded.join(saved(shared.select("key"), "shared-keys"), "key"), "buckets")
 
 
-def _similar_sizes(a: str, b: str, percent: int):
+def _similar_sizes(percent: int):
     """Sets that differ more in size cannot reach the similarity."""
-    return 100 * F.least(F.col(a), F.col(b)) >= percent * F.greatest(F.col(a), F.col(b))
+    return 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -171,15 +175,28 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least(first, second).alias("x"), F.greatest(first, second).alias("y")).distinct()
 
 
-def _leader_pairs(members: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Every member with its bucket's leader, where their components differ; each turn has other leaders."""
-    leader = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "component", "n")).alias("leader")
-    leaders = members.groupBy("key").agg(leader, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+def _pairs_left(members: DataFrame) -> tuple[int, int]:
+    """How many pairs of bucket members are in different components, without those inside a bucket's largest one, and the members."""
+    sizes = members.groupBy("key", "component").count().groupBy("key").agg(F.sum("count").alias("all"), F.max("count").alias("main"))
+    sums = sizes.agg(F.sum(F.expr("all * (all - main)")), F.sum("all")).first()
+    return sums[0] or 0, sums[1] or 0
+
+
+def _leader_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Every member with a leader of its bucket that is in another component.
+
+    The leader comes from outside the bucket's largest component once there
+    is one, so that each round has other leaders.
+    """
+    central = F.struct("shared", F.xxhash64("node").alias("order"), "node", "component", "n")
+    best = members.groupBy("key", "component").agg(F.count("*").alias("size"), F.max(central).alias("best"))
+    main_last = F.struct((F.col("size") == 1).alias("alone"), "best")
+    leaders = best.groupBy("key").agg(F.max(main_last).alias("leader"), F.count("*").alias("parts")).where("parts > 1").select("key", F.col("leader.best").alias("leader"))
     leaders = saved(
         leaders.select("key", F.col("leader.node").alias("other_node"), F.col("leader.component").alias("other_component"), F.col("leader.n").alias("other_n")),
         "leaders",
     )
-    return _ordered(members.join(leaders, "key").where("component != other_component").where(_similar_sizes("n", "other_n", percent)))
+    return _ordered(members.join(leaders, "key").where("component != other_component").where(_similar_sizes(percent)))
 
 
 def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -190,7 +207,7 @@ def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
     outside = open_members.where("component != main").select(
         "key", F.col("node").alias("other_node"), F.col("component").alias("other_component"), F.col("n").alias("other_n")
     )
-    return _ordered(open_members.join(outside, "key").where("component != other_component").where(_similar_sizes("n", "other_n", percent)))
+    return _ordered(open_members.join(outside, "key").where("component != other_component").where(_similar_sizes(percent)))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
