@@ -29,7 +29,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LONG_PIECE = 128
 PIECES_AT_ONCE = 20_000
 TOKENS_AT_ONCE = 500_000
-MAX_KNOWN = 400_000
+#: Chunks of text, and as many single words, whose tokens a worker remembers.
+MAX_KNOWN = 500_000
 
 CONTRACT = """
 WITH RECURSIVE state(word, step, pos, stop, token) AS (
@@ -75,7 +76,8 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.split = regex.compile(SPLIT)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
         self.whole = tiktoken.Encoding("ranks", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self.byte_ids = np.array([ranks[bytes([x])] for x in range(256)], np.int64)
         self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "400MB"})
@@ -102,25 +104,27 @@ class BytePairs:
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode those of the chunks that are not known yet; forget the others when there are too many."""
-        if len(self.known | dict.fromkeys(chunks)) > MAX_KNOWN:
-            self.known = {}
-        parts = {chunk: [x.encode("utf-8", "replace") for x in self.split.findall(chunk)] for chunk in chunks - self.known.keys()}
+        new = chunks - self.known.keys()
+        if len(self.known) + len(new) > MAX_KNOWN:
+            self.known, new = {}, chunks
+        parts = {chunk: [x.encode("utf-8", "replace") for x in self.split.findall(chunk)] for chunk in new}
         pieces = {x for some in parts.values() for x in some}
-        ids = {x: [self.ranks[x]] for x in pieces if x in self.ranks}
-        ids |= {x: self.whole.encode_ordinary(x.decode("utf-8")) for x in pieces - ids.keys() if len(x) > LONG_PIECE}
-        left = sorted(pieces - ids.keys())
+        if len(self.words) + len(pieces) > 2 * MAX_KNOWN:
+            self.words = {}
+        left = sorted(x for x in pieces - self.words.keys() if x not in self.ranks and len(x) <= LONG_PIECE)
         for start in range(0, len(left), PIECES_AT_ONCE):
             some = left[start : start + PIECES_AT_ONCE]
-            ids.update(zip(some, self._contracted(some), strict=True))
+            self.words.update(zip(some, map(_packed, self._contracted(some)), strict=True))
+        for x in pieces - self.words.keys():
+            self.words[x] = _packed([self.ranks[x]] if x in self.ranks else self.whole.encode_ordinary(x.decode("utf-8")))
         for chunk, some in parts.items():
-            self.known[chunk] = [token for piece in some for token in ids[piece]]
+            self.known[chunk] = b"".join([self.words[x] for x in some])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of whole texts, each distinct chunk of them encoded once."""
         chunked = [_chunks(text) for text in texts]
         self._learn({chunk for chunks in chunked for chunk in chunks})
-        known = self.known
-        return [np.array([token for chunk in chunks for token in known[chunk]], np.int32) for chunks in chunked]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.int32) for chunks in chunked]
 
     def decode(self, texts: list[np.ndarray]) -> list[bytes]:
         """The bytes that lists of token ids stand for."""
@@ -130,6 +134,10 @@ class BytePairs:
         return [raw or b"" for _, raw in rows]
 
 
+def _packed(tokens: list[int]) -> bytes:
+    return np.array(tokens, np.int32).tobytes()
+
+
 def _chunks(text: str) -> list[str]:
     """The text cut before every blank that a visible character follows; no match of the split pattern reaches over these places."""
     if regex.search(r" \s", text):
