@@ -179,12 +179,12 @@ def _floating_key(c: Column, pending: str) -> tuple[Column, Column]:
 def timestamp_text(ts: Column) -> Column:
     """yyyy-MM-dd HH:mm:ss, plus '.' and six digits when the fraction is non-zero."""
     text = ts.cast("string")
-    base = text.substr(1, 19)
+    base = F.substring_index(text, ".", 1)
     frac = F.rpad(F.substring_index(text, ".", -1), 6, "0")
     return F.when(text.contains("."), F.concat(base, F.lit("."), frac)).otherwise(base)
 
 
-def _is_union(dtype: T.DataType) -> bool:
+def is_union(dtype: T.DataType) -> bool:
     return (
         isinstance(dtype, T.StructType)
         and len(dtype.fields) > 0
@@ -212,7 +212,7 @@ def cell_key(c: Column, dtype: T.DataType) -> tuple[Column, Column]:
         return _floating_key(c, PENDING_DOUBLE)
     if isinstance(dtype, T.FloatType):
         return _floating_key(c, PENDING_FLOAT)
-    if _is_union(dtype):
+    if is_union(dtype):
         return _union_key(c, dtype)
     if isinstance(dtype, T.NullType):
         return F.lit(NULL), F.lit(NONE_TEXT)
@@ -280,7 +280,7 @@ def is_missing(c: Column, dtype: T.DataType) -> Column:
         return c.isNull() | (F.length(c) == 0)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return c.isNull() | F.isnan(c)
-    if _is_union(dtype):
+    if is_union(dtype):
         out = F.lit(True)
         for f in reversed(dtype.fields):
             out = F.when(c[f.name].isNotNull(), is_missing(c[f.name], f.dataType)).otherwise(out)

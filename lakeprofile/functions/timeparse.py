@@ -118,19 +118,19 @@ def epoch_to_time(raw: Column, unit: str = "ns") -> Column:
     v = raw.cast("long")
     if unit == "ns":
         # Integral floor division keeps all 64 bits; -999 ns floors to -1 us.
-        micros = F.call_function("div", v - F.pmod(v, F.lit(1000)), F.lit(1000))
+        micros = F.call_function("div", v, F.lit(1000)) - F.when(v % 1000 < 0, 1).otherwise(0)
     elif unit in _MICROS_PER_UNIT:
-        micros = v * F.lit(_MICROS_PER_UNIT[unit])
+        micros = F.try_multiply(v, F.lit(_MICROS_PER_UNIT[unit]))  # null, so rejected, beyond the range of times
     else:
         raise ValueError(f"unknown epoch unit {unit!r}; use ns, us, ms or s")
     return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
 def fractional_epoch_to_time(raw: Column, unit: str = "ns") -> Column:
-    """Zone-less time of a floating count since 1970, floored to microseconds; NaN gives null."""
+    """Zone-less time of a floating count since 1970, floored to microseconds; NaN and counts beyond the range of times give null."""
     scale = {"ns": 1e-3, "us": 1.0, "ms": 1e3, "s": 1e6}[unit]
-    micros = F.floor(raw * F.lit(scale))
-    return F.when(~F.isnan(raw), F.timestamp_add("MICROSECOND", micros.cast("long"), _epoch()))
+    micros = raw * F.lit(scale)
+    return F.when(F.abs(micros) < F.lit(9.2e18), F.timestamp_add("MICROSECOND", F.floor(micros).cast("long"), _epoch()))
 
 
 def instant_to_time(raw: Column) -> Column:
@@ -171,5 +171,6 @@ def raw_time_text(raw: Column | None, dtype: T.DataType | None) -> Column:
 
 
 def period_of(ts: Column) -> Column:
-    """Calendar month of a zone-less time as yyyy-MM text."""
-    return F.concat(F.lpad(F.year(ts).cast("string"), 4, "0"), F.lit("-"), F.lpad(F.month(ts).cast("string"), 2, "0"))
+    """Calendar month of a zone-less time as yyyy-MM text, with all digits of a longer year."""
+    year = F.year(ts).cast("string")
+    return F.concat(F.when(F.length(year) < 4, F.lpad(year, 4, "0")).otherwise(year), F.lit("-"), F.lpad(F.month(ts).cast("string"), 2, "0"))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeprofile.functions.render import is_union
 from lakeprofile.functions.timeparse import period_of
 from lakeprofile.operators.cells import INSERTED_AT, _quote, cell_keys, finish, missing_column, profiled_columns
 
@@ -35,7 +36,15 @@ def value_counts(
         F.min(INSERTED_AT).alias("first_seen"),
         F.max(INSERTED_AT).alias("last_seen"),
     )
-    return finish(grouped, carry=by)
+    finished = finish(grouped, carry=by)
+    return merge_equal_values(finished, by) if any(is_union(f.dataType) for f in rows.schema) else finished
+
+
+def merge_equal_values(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per key where differently stored cells, such as a long 5 and a text '5', read alike."""
+    return counts.groupBy(*by, *VALUE_KEY).agg(
+        F.sum("cnt").alias("cnt"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    )
 
 
 def count_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeprofile.operators.aggregate import merge_equal_values
 from lakeprofile.operators.cells import INSERTED_AT, cell_keys, finish, prepare_times
 from lakeprofile.sources.avro import SchemaGroup
 
@@ -47,4 +48,4 @@ def drift_value_counts(
     grouped = keys.groupBy("col_name", "kind", "raw").agg(
         F.count(F.lit(1)).alias("cnt"), F.min(INSERTED_AT).alias("first_seen"), F.max(INSERTED_AT).alias("last_seen")
     )
-    return finish(grouped)
+    return merge_equal_values(finish(grouped))

@@ -9,6 +9,7 @@ returns the last snapshot.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,11 +20,7 @@ from lakeprofile.operators.merge import merge_period_counts, merge_value_counts
 from lakeprofile.operators.topk import top_values, with_value_rank
 from lakeprofile.plans.profile import profile_table
 from lakeprofile.plans.state import MANIFEST, RunStore, new_run_id
-from lakeprofile.sources.listing import append_manifest
-
-# A file list up to this many paths is broadcast to filter rows by file
-# (about 100 bytes a path); a longer one is joined with a shuffle instead.
-BROADCAST_PATHS = 1_000_000
+from lakeprofile.sources.listing import append_manifest, list_files
 
 VALUE_COLUMNS = ["col_name", "vtype", "value", "cnt", "first_seen", "last_seen"]
 PERIOD_COLUMNS = ["col_name", "period", "total_cnt", "null_cnt"]
@@ -33,12 +30,9 @@ MANIFEST_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructF
 def filter_by_files(rows: DataFrame, paths: DataFrame, file_col: str, keep: bool) -> DataFrame:
     """Rows whose ``file_col`` is (``keep``) or is not among ``paths.path``, compared as exact text.
 
-    The path list is broadcast only after its size has been checked, so the
-    row side is never shuffled for a list of known small size.
+    Adaptive execution broadcasts the path list when it proves small.
     """
     right = paths.select(F.col("path").alias("__path")).distinct()
-    if right.count() <= BROADCAST_PATHS:
-        right = F.broadcast(right)
     how = "left_semi" if keep else "left_anti"
     return rows.join(right, rows[file_col] == right["__path"], how)
 
@@ -93,32 +87,42 @@ def profile_incremental(
     ``only_files`` restricts the run to rows of those files (a batch of a
     replay).  The manifest gains the files whose rows were read.
     """
-    spark = store.spark
-    last = store.latest_committed()
-    if last is not None:
-        manifest = store.read(last, MANIFEST)
-        prior_vc = store.read(last, "valuecounts")
-        prior_pc = store.read(last, "periodcounts")
-    else:
-        manifest = spark.createDataFrame([], MANIFEST_SCHEMA)
-        prior_vc = prior_pc = None
-
+    manifest = processed_paths(store)
     candidates = rows if only_files is None else filter_by_files(rows, only_files, file_col, keep=True)
     new_rows = filter_by_files(candidates, manifest, file_col, keep=False)
     if new_rows.isEmpty():
-        empty_invalid = spark.createDataFrame([], "raw_value string, cnt bigint")
-        if prior_vc is None:
-            prior_vc = spark.createDataFrame(
-                [], "col_name string, vtype string, value string, cnt bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
-            )
-        return RunResult(None, False, prior_vc, empty_invalid)
+        return unchanged(store)
+    read_files = new_rows.select(F.col(file_col).alias("path")).filter(F.col("path").isNotNull()).distinct()
+    return commit_new_rows(store, new_rows, read_files, time_col, epoch_unit, run_id)
+
 
+def processed_paths(store: RunStore) -> DataFrame:
+    """The manifest of the last committed run; empty before the first one."""
+    last = store.latest_committed()
+    return store.spark.createDataFrame([], MANIFEST_SCHEMA) if last is None else store.read(last, MANIFEST)
+
+
+def unchanged(store: RunStore) -> RunResult:
+    """The outcome of a run without new files: the last snapshot, and nothing written."""
+    spark, last = store.spark, store.latest_committed()
+    schema = "col_name string, vtype string, value string, cnt bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
+    counts = spark.createDataFrame([], schema) if last is None else store.read(last, "valuecounts")
+    return RunResult(None, False, counts, spark.createDataFrame([], "raw_value string, cnt bigint"))
+
+
+def commit_new_rows(
+    store: RunStore, new_rows: DataFrame, read_files: DataFrame, time_col: str, epoch_unit: str | None = None, run_id: str | None = None
+) -> RunResult:
+    """Merge the profile of new rows into the last snapshot and commit it with ``read_files.path`` in its manifest."""
+    last = store.latest_committed()
     run_id = run_id or new_run_id()
     if last is not None and run_id <= last:
         raise ValueError(f"run id {run_id} does not follow the last committed run {last}")
     profile = profile_table(new_rows, time_col, epoch_unit)
-    vc = profile.value_counts if prior_vc is None else merge_value_counts(prior_vc, profile.value_counts)
-    pc = profile.period_counts if prior_pc is None else merge_period_counts(prior_pc, profile.period_counts)
+    vc, pc = profile.value_counts, profile.period_counts
+    if last is not None:
+        vc = merge_value_counts(store.read(last, "valuecounts"), vc)
+        pc = merge_period_counts(store.read(last, "periodcounts"), pc)
 
     store.write_results(run_id, {"valuecounts": vc.select(*VALUE_COLUMNS)})
     written = store.read(run_id, "valuecounts")
@@ -130,11 +134,34 @@ def profile_incremental(
             "invalidtimes": profile.invalid_times,
         },
     )
-    read_files = new_rows.select(F.col(file_col).alias("path")).filter(F.col("path").isNotNull()).distinct()
-    store.commit(run_id, append_manifest(manifest, read_files, run_id))
+    store.commit(run_id, append_manifest(processed_paths(store), read_files, run_id))
     return RunResult(run_id, True, written, store.read(run_id, "invalidtimes"))
 
 
+def profile_new_files(
+    store: RunStore,
+    folder: str,
+    time_col: str,
+    epoch_unit: str | None = None,
+    run_id: str | None = None,
+    read: Callable[[list[str]], DataFrame] | None = None,
+) -> RunResult:
+    """Profile the files below a table's folder that no committed run has processed, opening no other file.
+
+    ``read`` turns a list of paths into rows, by default as Parquet. The
+    manifest records every new file, also one without rows. A run without new
+    files writes nothing.
+    """
+    listed = list_files(store.spark, folder).filter("size_bytes > 0").select("path")
+    new = listed.join(processed_paths(store).select("path"), "path", "left_anti")
+    parent = folder.rstrip("/").rsplit("/", 1)[0]
+    paths = [f"{parent}/{r.path}" for r in new.orderBy("path").collect()]  # a scan needs its file list on the driver
+    if not paths:
+        return unchanged(store)
+    rows = read(paths) if read else store.spark.read.parquet(*paths)
+    return commit_new_rows(store, rows, new, time_col, epoch_unit, run_id)
+
+
 def profile_first_run(store: RunStore, rows: DataFrame, time_col: str, epoch_unit: str | None = None, run_id: str | None = None, file_col: str = "source_file") -> RunResult:
     """First analysis of a table into an empty store."""
     if store.latest_committed() is not None:

@@ -24,7 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
-# Bytes read from the start of each file; a header holds the schema and a few settings.
+# Bytes read at a time from the start of each file, until its schema is complete.
 HEADER_BYTES = 1 << 20
 
 
@@ -41,7 +41,10 @@ def _long(buf: bytes, pos: int) -> tuple[int, int]:
 
 
 def header_schema(head: bytes) -> str | None:
-    """The ``avro.schema`` entry of an Avro container file's header, or None if it is not one."""
+    """The ``avro.schema`` entry of an Avro container file's header, or None if it is not one.
+
+    Raises IndexError if ``head`` ends before the entry does.
+    """
     if head[:4] != b"Obj\x01":
         return None
     pos = 4
@@ -57,6 +60,8 @@ def header_schema(head: bytes) -> str | None:
             key = head[pos : pos + n].decode()
             pos += n
             n, pos = _long(head, pos)
+            if pos + n > len(head):
+                raise IndexError("the header goes on")
             if key == "avro.schema":
                 return head[pos : pos + n].decode()
             pos += n
@@ -73,12 +78,24 @@ def _open(path: str):
     return filesystem.open_input_stream(inner)
 
 
+def read_header_schema(stream) -> str | None:
+    """The schema in the header of an open file, read as far as the header needs; None if the file is not Avro."""
+    head = b""
+    while more := stream.read(HEADER_BYTES):
+        head += more
+        try:
+            return header_schema(head)
+        except IndexError:
+            continue
+    return None
+
+
 def _read_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         schemas = []
         for p in b["path"]:
             with _open(p) as f:
-                schemas.append(header_schema(f.read(HEADER_BYTES)))
+                schemas.append(read_header_schema(f))
         yield pd.DataFrame({"path": b["path"], "writer_schema": schemas})
 
 
@@ -104,13 +121,24 @@ class SchemaGroup:
     rows: DataFrame
 
 
-def read_by_schema(spark: SparkSession, files: DataFrame) -> list[SchemaGroup]:
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """Paths of ``files`` that hold no Avro schema, such as an error page saved in place of the data."""
+    return writer_schemas(files).filter(F.col("writer_schema").isNull()).select("path")
+
+
+def read_by_schema(spark: SparkSession, files: DataFrame, skip_unreadable: bool = False) -> list[SchemaGroup]:
     """One scan per writer schema, each reading only its own files with that schema.
 
+    A file without a schema is an error, unless ``skip_unreadable`` leaves it
+    out; :func:`unreadable_files` lists such files.
+
     The file paths of each group reach the driver, as every Spark scan needs
     its file list there; the rows do not.
     """
-    schemas = writer_schemas(files).filter(F.col("writer_schema").isNotNull())
+    schemas = writer_schemas(files)
+    if not skip_unreadable and (broken := schemas.filter(F.col("writer_schema").isNull()).first()):
+        raise ValueError(f"{broken.path} holds no Avro schema")
+    schemas = schemas.filter(F.col("writer_schema").isNotNull())
     groups = schemas.groupBy("schema_id", "writer_schema").agg(F.sort_array(F.collect_list("path")).alias("paths"))
     out = []
     for g in groups.orderBy("schema_id").collect():

@@ -31,7 +31,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         .select("path", "length", "modificationTime")
     )
     name = base.rsplit("/", 1)[-1]
-    rel = F.concat(F.lit(name + "/"), F.substring_index(F.col("path"), f"/{name}/", -1))
+    below = base.split("://", 1)[-1].removeprefix("file:").lstrip("/") + "/"  # the listing may write the scheme in another way
+    rel = F.concat(F.lit(name + "/"), F.substr("path", F.locate(below, "path") + len(below)))
     return found.select(
         rel.alias("path"),
         F.col("length").alias("size_bytes"),
