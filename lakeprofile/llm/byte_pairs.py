@@ -11,26 +11,28 @@ from __future__ import annotations
 
 import base64
 import os
-import uuid
 from collections.abc import Iterator
+from functools import cached_property
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh3_64_hexdigest
 
 #: The split pattern of the vocabulary's tokenizer; each match is encoded on its own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Contracting a word row by row takes time in the square of its length; longer ones go through tiktoken's merge loop.
 LONG_PIECE = 128
 PIECES_AT_ONCE = 20_000
-TOKENS_AT_ONCE = 500_000
+TOKENS_AT_ONCE = 250_000
 #: Chunks of text, and as many single words, whose tokens a worker remembers.
-MAX_KNOWN = 500_000
+MAX_KNOWN = 200_000
 
 CONTRACT = """
 WITH RECURSIVE state(word, step, pos, stop, token) AS (
@@ -44,7 +46,7 @@ WITH RECURSIVE state(word, step, pos, stop, token) AS (
         SELECT a.word, min(merged * 256 + a.pos) AS best, arg_min(b.stop, merged * 256 + a.pos) AS best_stop
         FROM state a
         JOIN state b ON a.word * 256 + a.stop = b.word * 256 + b.pos
-        JOIN merges ON a.token * 4294967296 + b.token = pair
+        JOIN {merges} ON a.token * 4294967296 + b.token = pair
         GROUP BY a.word
     ) USING (word)
     WHERE pos <= best % 256 OR pos >= best_stop
@@ -78,13 +80,23 @@ class BytePairs:
         self.split = regex.compile(SPLIT)
         self.known: dict[str, bytes] = {}
         self.words: dict[bytes, bytes] = {}
-        self.whole = tiktoken.Encoding("ranks", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self.byte_ids = np.array([ranks[bytes([x])] for x in range(256)], np.int64)
-        self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "300MB"})
+        self._table("vocabulary", {"digits": [[t.hex() for t in sorted(ranks, key=ranks.get)]]})
+
+    @cached_property
+    def whole(self) -> tiktoken.Encoding:
+        """tiktoken's merge loop, for long words."""
+        return tiktoken.Encoding("ranks", pat_str=r"(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def _merges(self) -> str:
+        """The merge table's name; the table is made when the first word needs it, so that decoders do without."""
+        ranks = self.ranks
         merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         left, right, merged = np.array(merges, np.int64).reshape(-1, 3).T
         self._table("merges", {"pair": left << 32 | right, "merged": merged})
-        self._table("vocabulary", {"digits": [[t.hex() for t in sorted(ranks, key=ranks.get)]]})
+        return "merges"
 
     def _table(self, name: str, columns: dict) -> None:
         self.db.register("given", pa.table(columns))
@@ -98,7 +110,7 @@ class BytePairs:
         word = np.repeat(np.arange(len(pieces)), sizes)
         pos = np.arange(len(raw)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         self.db.register("start", pa.table({"word": word, "pos": pos, "token": self.byte_ids[raw]}))
-        tokens = [x for _, x in self.db.execute(CONTRACT).fetchall()]
+        tokens = [x for _, x in self.db.execute(CONTRACT.format(merges=self._merges)).fetchall()]
         self.db.unregister("start")
         return tokens
 
@@ -149,7 +161,7 @@ def _chunks(text: str) -> list[str]:
 _loaded: dict[str, BytePairs] = {}
 
 
-def _coder(name: str, ranks) -> BytePairs:
+def _coder(name: str, ranks: Broadcast) -> BytePairs:
     """The worker's coder, made once for each vocabulary that is sent to it."""
     if name not in _loaded:
         _loaded.clear()
@@ -157,6 +169,13 @@ def _coder(name: str, ranks) -> BytePairs:
     return _loaded[name]
 
 
+def _sent(df: DataFrame, vocabulary: str | None) -> tuple[str, Broadcast]:
+    """The vocabulary's name by content and its ranks, sent to the executors."""
+    ranks = read_ranks(vocabulary or default_vocabulary())
+    name = xxh3_64_hexdigest(b" ".join(sorted(ranks, key=ranks.get)))
+    return name, df.sparkSession.sparkContext.broadcast(ranks)
+
+
 def _groups(texts: list, size) -> Iterator[list]:
     """Successive texts whose sizes sum up to about TOKENS_AT_ONCE."""
     group, total = [], 0
@@ -175,8 +194,7 @@ def encoded(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_i
 
     ``vocabulary`` is a file of ranks, by default the one in TOKENIZER_DIR.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary or default_vocabulary()))
-    name = uuid.uuid4().hex
+    name, ranks = _sent(docs, vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(name, ranks)
@@ -194,8 +212,7 @@ def encoded(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_i
 
 def decoded(tokens: DataFrame, vocabulary: str | None = None, tokens_col: str = "tokens") -> DataFrame:
     """The rows with a column ``raw``, the bytes that their token ids stand for; null ids stand for no bytes."""
-    ranks = tokens.sparkSession.sparkContext.broadcast(read_ranks(vocabulary or default_vocabulary()))
-    name = uuid.uuid4().hex
+    name, ranks = _sent(tokens, vocabulary)
     at = tokens.columns.index(tokens_col)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from lakeprofile.llm import (
     toxicity,
     vector_search,
 )
-from lakeprofile.llm.tables import corpus_table
+from lakeprofile.llm.tables import corpus_table, hashed_sample
 
 #: Labelled rows that a classifier learns from.
 MAX_EXAMPLES = 4000
@@ -80,7 +80,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of good quality, learned from labelled documents outside the held-out fold."""
     docs, held_out = corpus_table(spark, folder, "documents"), _fold(5) == 0
     labelled = _labelled(docs, corpus_table(spark, folder, "labels"), "quality").where(~held_out)
-    model = quality_classifier.fit(*quality_classifier.sample_rows(labelled, "text", "quality", MAX_EXAMPLES))
+    model = quality_classifier.fit(*quality_classifier.sample_rows(labelled, "doc_id", "text", "quality", MAX_EXAMPLES))
     scored = quality_classifier.quality_scores(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
@@ -112,7 +112,7 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 
 def domain_model(docs: DataFrame) -> mixing.DomainModel:
     """A classifier of documents into the languages that they are labelled with."""
-    rows = docs.select(F.col("text"), F.col("lang")).dropna().orderBy(F.xxhash64("text"), "lang").limit(MAX_EXAMPLES).collect()
+    rows = sorted(hashed_sample(docs.select("doc_id", "text", "lang").dropna(), "doc_id", MAX_EXAMPLES))
     return mixing.fit_domains([r.text for r in rows], [r.lang for r in rows])
 
 

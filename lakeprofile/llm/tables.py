@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from lakeprofile.session import fresh_dir
@@ -25,6 +26,17 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hashed_sample(rows: DataFrame, id_col: str, max_rows: int) -> list[Row]:
+    """At most ``max_rows`` rows, those whose id hashes lowest, so that each run takes the same ones.
+
+    The hashes alone are ranked first; then only the chosen rows leave their
+    tasks.
+    """
+    order = F.xxhash64(id_col)
+    last = rows.select(order.alias("order")).orderBy("order").limit(max_rows).agg(F.max("order")).first()[0]
+    return [] if last is None else rows.where(order <= last).limit(max_rows).collect()
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """64-bit hashes of the words of a UTF-8 text, lower-cased in A-Z and split at ASCII white space."""
     words = text.lower().split()
