@@ -47,7 +47,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text back."""
     texts = docs.withColumn("row", F.struct("doc_id", "lang", "source", F.sha2("text", 256).alias("sha256")))
-    tokens = byte_pairs.decoded(byte_pairs.encoded(texts, id_col="row"))
+    tokens = byte_pairs.encoded(texts, id_col="row", decode=True)
     exact = F.sha2("raw", 256) == F.coalesce("row.sha256", F.sha2(F.lit(""), 256))
     return tokens.select("row.doc_id", "row.lang", "row.source", F.size("tokens").cast("long").alias("n_tokens"), "tokens", exact.alias("exact"))
 

@@ -189,10 +189,12 @@ def _groups(texts: list, size) -> Iterator[list]:
         yield group
 
 
-def encoded(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encoded(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
     """Columns id and tokens: the ids of every whole text, without special tokens; a null text has none.
 
     ``vocabulary`` is a file of ranks, by default the one in TOKENIZER_DIR.
+    With ``decode``, a column ``raw`` has the bytes that the ids stand for, as
+    from :func:`decoded` but by the same workers.
     """
     name, ranks = _sent(docs, vocabulary)
 
@@ -201,11 +203,15 @@ def encoded(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_i
         for batch in batches:
             start = 0
             for texts in _groups([x or "" for x in batch.column(1).to_pylist()], lambda text: len(text) // 4):
-                tokens = pa.array(coder.encode(texts), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), tokens], ["id", "tokens"])
+                tokens = coder.encode(texts)
+                columns = {"id": batch.column(0).slice(start, len(texts)), "tokens": pa.array(tokens, pa.list_(pa.int32()))}
+                if decode:
+                    columns["raw"] = pa.array(coder.decode(tokens), pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
                 start += len(texts)
 
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("tokens", T.ArrayType(T.IntegerType()))])
+    schema = schema.add("raw", T.BinaryType()) if decode else schema
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     return texts.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 

@@ -87,7 +87,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number of its tokens and digests of the token ids and of the text decoded from them."""
-    tokens = byte_pairs.decoded(byte_pairs.encoded(corpus_table(spark, folder, "documents")))
+    tokens = byte_pairs.encoded(corpus_table(spark, folder, "documents"), decode=True)
     return tokens.select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),

@@ -31,4 +31,6 @@ def test_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "Ünï cödé"), (2, "")], "doc_id long, text string").selectExpr("*", "1 as tokens")
     found = byte_pairs.decoded(byte_pairs.encoded(docs)).collect()
     assert sorted((r.doc_id or 0, bytes(r.raw).decode()) for r in found) == [(0, "Ünï cödé"), (1, ""), (2, ""), (2, "")]
+    at_once = byte_pairs.encoded(docs, decode=True)
+    assert at_once.exceptAll(byte_pairs.decoded(byte_pairs.encoded(docs))).isEmpty() and at_once.count() == 4
     assert byte_pairs.encoded(docs.limit(0)).count() == 0
