@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from lakeprofile.operators.analysis import obsolete_values as obsolete
 from lakeprofile.operators.analysis import recency, state_consistency, type_counts_by_month, type_mix
 from lakeprofile.operators.cells import missing_flags, prepare_times, rejected_times, to_cells, valid_rows
 from lakeprofile.operators.topk import top_values
+from lakeprofile.session import fresh_dir
 
 
 def _accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -59,8 +62,11 @@ def valid_rows_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_rows_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """The rows whose insertion time is null or invalid, with the raw value they count under."""
-    return rejected_times(_accounts(spark, root), TIME_COL, keep=("account_id", "source_file"))
+    """The rows whose insertion time is null or invalid, written apart, with the raw value they count under."""
+    rejected = rejected_times(_accounts(spark, root), TIME_COL, keep=("account_id", "source_file"))
+    quarantine = fresh_dir(spark, "quarantine")
+    rejected.write.parquet(quarantine)
+    return spark.read.schema(rejected.schema).parquet(quarantine)
 
 
 def cells_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -143,14 +149,21 @@ def profile_invariants_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Per column, whether value counts, period counts and row totals agree."""
     profile = profile_raw(spark, root, ACCOUNTS)
     per_col = state_consistency(profile.value_counts, profile.period_counts, ())
-    totals = prepare_times(_accounts(spark, root), TIME_COL).agg(
-        F.count("inserted_at").alias("valid_rows"), F.count(F.lit(1)).alias("input_rows")
+    # Three counts taken apart from each other, so that they can disagree.
+    counts = [
+        _accounts(spark, root).agg(F.count(F.lit(1)).alias("input_rows")),
+        profile.valid.agg(F.count(F.lit(1)).alias("valid_rows")),
+        profile.rejected.agg(F.count(F.lit(1)).alias("rejected_rows")),
+    ]
+    totals = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts).agg(
+        *[F.max(c).alias(c) for c in ("input_rows", "valid_rows", "rejected_rows")]
     )
     j = per_col.withColumn("_one", F.lit(1)).join(totals.withColumn("_one", F.lit(1)), "_one")
     ok = (
         (F.col("value_cells") == F.col("period_cells"))
         & (F.col("value_cells") == F.col("valid_rows"))
         & (F.col("value_missing") == F.col("period_missing"))
+        & (F.col("valid_rows") + F.col("rejected_rows") == F.col("input_rows"))
     )
     return j.select(
         "col_name",
@@ -159,6 +172,6 @@ def profile_invariants_accounts(spark: SparkSession, root: str) -> DataFrame:
         F.col("value_missing").alias("missing"),
         "period_missing",
         "valid_rows",
-        (F.col("input_rows") - F.col("valid_rows")).alias("rejected_rows"),
+        "rejected_rows",
         ok.alias("ok"),
     )

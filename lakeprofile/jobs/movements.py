@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeprofile.jobs.tables import MOVEMENTS, profile_raw, read_table
+from lakeprofile.operators.analysis import fill_start_stop, missing_rate
 from lakeprofile.operators.cells import cell_keys, valid_rows
 from lakeprofile.operators.sketch import approx_distinct, heavy_values
 from lakeprofile.operators.topk import top_values
@@ -39,24 +39,12 @@ def native_cells_movements(spark: SparkSession, root: str) -> DataFrame:
 
 def column_missing_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per column, the share of null, NaN or empty cells over all valid rows."""
-    pc = profile_raw(spark, root, MOVEMENTS).period_counts
-    return (
-        pc.groupBy("col_name")
-        .agg(F.sum("total_cnt").cast("long").alias("total_cnt"), F.sum("null_cnt").cast("long").alias("null_cnt"))
-        .withColumn("missing_rate", F.col("null_cnt").cast("double") / F.col("total_cnt").cast("double"))
-    )
+    return missing_rate(profile_raw(spark, root, MOVEMENTS).period_counts)
 
 
 def column_fill_start_stop(spark: SparkSession, root: str) -> DataFrame:
     """Per column, the first and last month in which it held a non-missing value."""
-    pc = profile_raw(spark, root, MOVEMENTS).period_counts
-    filled = F.col("null_cnt") < F.col("total_cnt")
-    return pc.groupBy("col_name").agg(
-        F.min(F.when(filled, F.col("period"))).alias("first_period"),
-        F.max(F.when(filled, F.col("period"))).alias("last_period"),
-        F.count_if(filled).alias("filled_periods"),
-        F.count(F.lit(1)).alias("all_periods"),
-    )
+    return fill_start_stop(profile_raw(spark, root, MOVEMENTS).period_counts)
 
 
 def approx_distinct_values_movements(spark: SparkSession, root: str) -> DataFrame:

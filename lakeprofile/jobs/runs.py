@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprofile.functions.timeparse import period_of
@@ -135,28 +135,38 @@ def resume_after_failed_run(spark: SparkSession, root: str) -> DataFrame:
     return result.ranked(10)
 
 
+def in_batches(listing: DataFrame, n: int) -> DataFrame:
+    """The files with ``batch`` (1 to n): successive groups of equal size, oldest modification first, ties by path.
+
+    Files are ranked within their day of modification, and only one count per
+    day meets in one task.
+    """
+    daily = listing.withColumn("day", F.to_date("modified_at"))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = daily.groupBy("day").count().select(
+        "day", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"), F.sum("count").over(Window.partitionBy()).alias("all")
+    )
+    place = F.col("earlier") + F.row_number().over(Window.partitionBy("day").orderBy("modified_at", "path")) - 1
+    return daily.join(days, "day").select(*listing.columns, (F.floor(place * n / F.col("all")) + 1).cast("int").alias("batch"))
+
+
 def replay_runs_equal_full_run(spark: SparkSession, root: str, n_runs: int = 5) -> DataFrame:
     """Process the movements' files in successive runs, oldest modification first, into one store."""
     listing = readable_files(read_table(spark, root, "lake_files")).filter(
         (F.col("system_name") == MOVEMENTS.system_name) & (F.col("table_name") == MOVEMENTS.table_name)
     )
-    # Batch boundaries are quantiles of the modification time, found by a distributed
-    # aggregation, so no single task has to sort the whole listing.
-    micros = F.unix_micros(F.col("modified_at").cast("timestamp"))
-    cuts = listing.agg(
-        F.percentile_approx(micros, [i / n_runs for i in range(1, n_runs)], 10_000).alias("cuts")
-    ).first()["cuts"] or []
-    batch = F.lit(1)
-    for c in cuts:
-        batch = batch + F.when(micros > F.lit(c), 1).otherwise(0)
-    numbered = listing.select("path", batch.alias("batch"))
+    batches = in_batches(listing, n_runs).select(F.col("path").alias("batch_path"), "batch")
     store = _new_store(spark, MOVEMENTS)
     rows = read_table(spark, root, MOVEMENTS.data_table)
+    # Each batch gets a folder of its own, so that a run reads no rows of another one.
+    split = rows.join(batches, F.col("source_file") == F.col("batch_path")).drop("batch_path")
+    target = fresh_dir(spark, "batches")
+    split.write.partitionBy("batch").parquet(target)
     result: RunResult | None = None
     for i in range(1, n_runs + 1):
-        files = numbered.filter(F.col("batch") == i).select("path")
+        own = spark.read.schema(split.schema).parquet(target).filter(F.col("batch") == i).select(rows.columns)
         run_id = f"2000010{i}T000000Z"
-        outcome = profile_incremental(store, rows, MOVEMENTS.time_col, MOVEMENTS.epoch_unit, run_id=run_id, only_files=files)
+        outcome = profile_incremental(store, own, MOVEMENTS.time_col, MOVEMENTS.epoch_unit, run_id=run_id)
         if outcome.wrote:
             result = outcome
     if result is None:

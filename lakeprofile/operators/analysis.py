@@ -137,8 +137,12 @@ VARIANT_TRIM = " \t\r\n"
 
 
 def case_space_variants(value_counts: DataFrame) -> DataFrame:
-    """Values of a column that differ only in case or surrounding white space."""
-    norm = F.lower(F.btrim(F.col("value"), F.lit(VARIANT_TRIM)))
+    """Values of a column that differ only in case or surrounding white space.
+
+    Each character is lower-cased by itself. ``lower`` makes two characters of
+    one of these letters and looks at the neighbours of the other.
+    """
+    norm = F.lower(F.translate(F.btrim(F.col("value"), F.lit(VARIANT_TRIM)), "İΣ", "iσ"))
     return (
         value_counts.filter(_filled())
         .withColumn("norm_value", norm)
@@ -153,6 +157,83 @@ def case_space_variants(value_counts: DataFrame) -> DataFrame:
     )
 
 
+def length_stats(value_counts: DataFrame) -> DataFrame:
+    """Per (column, type): cells, shortest and longest value, and the lengths that 50, 95 and 99% of the cells don't exceed.
+
+    Lengths are in code points; null cells have none. Cells are summed per
+    length first, so the running sums pass over distinct lengths only.
+    """
+    key = ["col_name", "vtype"]
+    lengths = (
+        value_counts.filter(F.col("vtype") != "null")
+        .groupBy(*key, F.length("value").cast("long").alias("length"))
+        .agg(F.sum("cnt").alias("cnt"))
+    )
+    group = Window.partitionBy(*key)
+    placed = lengths.withColumn("reached", F.sum("cnt").over(group.orderBy("length"))).withColumn("all", F.sum("cnt").over(group))
+
+    def reaching(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("reached") >= percent * F.col("all"), F.col("length"))).alias(f"p{percent}")
+
+    return placed.groupBy(*key).agg(
+        F.sum("cnt").cast("long").alias("cells"),
+        F.min("length").alias("min_length"),
+        F.max("length").alias("max_length"),
+        reaching(50),
+        reaching(95),
+        reaching(99),
+    )
+
+
+def value_patterns(value_counts: DataFrame) -> DataFrame:
+    """Per column and shape of its values: cells, distinct values and when the shape was first and last inserted.
+
+    A shape is the value with its digits turned into 9 and its letters, of any
+    script, into A. Null cells are left out.
+    """
+    shape = F.regexp_replace(F.regexp_replace("value", r"[0-9]", "9"), r"\p{L}", "A")
+    return (
+        value_counts.filter(F.col("vtype") != "null")
+        .groupBy("col_name", shape.alias("pattern"))
+        .agg(
+            F.sum("cnt").cast("long").alias("cnt"),
+            F.count(F.lit(1)).alias("n_values"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+
+
+def column_report(value_counts: DataFrame) -> DataFrame:
+    """Per column: how far it is filled, its types, variety, commonest value and when it was filled first and last.
+
+    A column without a filled cell keeps its row, with counts of 0.
+    """
+    filled = _filled()
+    types = value_counts.groupBy("col_name", "vtype").agg(
+        F.sum("cnt").alias("cells"),
+        F.count(F.lit(1)).alias("values"),
+        F.max(F.struct("cnt", "value")).alias("top"),
+        F.min("first_seen").alias("first"),
+        F.max("last_seen").alias("last"),
+    )
+    zero = F.lit(0).cast("long")
+    filled_cells = F.coalesce(F.sum(F.when(filled, F.col("cells"))), zero).cast("long")
+    top = F.max(F.when(filled, F.col("top")))
+    return types.groupBy("col_name").agg(
+        F.sum("cells").cast("long").alias("cells"),
+        filled_cells.alias("filled_cells"),
+        (filled_cells.cast("double") / F.sum("cells").cast("double")).alias("filled_rate"),
+        F.coalesce(F.sum(F.when(filled, F.col("values"))), zero).cast("long").alias("distinct_values"),
+        F.count_if(filled).alias("n_types"),
+        F.min(F.when(filled, F.struct(-F.col("cells"), "vtype")))["vtype"].alias("main_vtype"),
+        top["value"].alias("top_value"),
+        F.coalesce(top["cnt"], zero).alias("top_cnt"),
+        F.min(F.when(filled, F.col("first"))).alias("first_filled"),
+        F.max(F.when(filled, F.col("last"))).alias("last_filled"),
+    )
+
+
 def type_counts_by_month(cells: DataFrame) -> DataFrame:
     """Cells per (column, month, type)."""
     return cells.groupBy("col_name", period_of(F.col("inserted_at")).alias("period"), "vtype").agg(

@@ -1,114 +1,62 @@
 """Bounded-memory estimates over cells: distinct values and heavy values per column.
 
 Both work on the cheap cell keys of :func:`lakeprofile.operators.cells.cell_keys`,
-whose ``(kind, raw)`` pairs are equal exactly when the final
-``(vtype, value)`` pairs are, so no cell is classified or rendered before
-it is known to matter.
+so no cell is classified or rendered before it is known to matter. Each task
+sends one small mergeable sketch per column to the shuffle, however many
+values it saw.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprofile.functions.render import finish_frame
 
-# Task code of this module travels with the task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # log2 of the number of HyperLogLog buckets: a relative standard error of about 0.8 %.
 HLL_LG_K = 14
 
-# Counters kept per column and task by the frequent-items summary.
-SUMMARY_SIZE = 1000
+# Values tracked per column by the frequent-items sketch: counts are off by at most 0.03 % of the column's cells.
+ITEMS_TRACKED = 10_000
+
+# Stands between kind and raw text in a sketched key; a null raw text has none.
+SEPARATOR = "\u0001"
 
 
 def approx_distinct(keys: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per column: exact ``cells`` and an HLL estimate of distinct ``(vtype, value)`` pairs.
 
-    The sketch is a fixed-size mergeable state, so each task sends one small
-    sketch per column to the shuffle however many values it saw.
+    A value that a union column stores in two of its branches counts twice.
     """
-    key = F.concat_ws("\u0001", F.col("kind"), F.coalesce(F.col("raw"), F.lit("\u0000")))
+    key = F.concat_ws(SEPARATOR, F.col("kind"), F.coalesce(F.col("raw"), F.lit("\u0000")))
     return keys.groupBy("col_name").agg(
         F.count(F.lit(1)).alias("cells"),
         F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("double").alias("distinct_estimate"),
     )
 
 
-def _reduce(counts: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Misra-Gries reduction per column: subtract each column's (k+1)-th largest count, keep positives."""
-    out = []
-    for _, g in counts.groupby("col_name", sort=False):
-        if len(g) > k:
-            g = g.sort_values("cnt", ascending=False)
-            cut = g["cnt"].iloc[k]
-            g = g.assign(cnt=g["cnt"] - cut)
-            g = g[g["cnt"] > 0]
-        out.append(g)
-    return pd.concat(out, ignore_index=True) if out else counts
-
-
-def _summaries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
-        for b in batches:
-            part = b.groupby(["col_name", "kind", "raw"], sort=False, dropna=False).size()
-            part = part.rename("cnt").reset_index()
-            acc = part if acc is None else pd.concat([acc, part]).groupby(["col_name", "kind", "raw"], sort=False, dropna=False)["cnt"].sum().reset_index()
-            if len(acc) > 20 * k * max(1, acc["col_name"].nunique()):
-                acc = _reduce(acc, k)
-        if acc is not None and len(acc):
-            yield _reduce(acc, k).astype({"cnt": "int64"})
+def _split_key(key: Column) -> tuple[Column, Column]:
+    """Kind and raw text of a sketched key."""
+    at = F.instr(key, SEPARATOR)
+    return F.when(at > 0, F.substr(key, F.lit(1), at - 1)).otherwise(key), F.when(at > 0, F.substr(key, at + 1))
 
-    return summarize
 
+def heavy_values(keys: DataFrame, share: float = 0.01, tracked: int = ITEMS_TRACKED) -> DataFrame:
+    """Per column, the ``(vtype, value)`` pairs holding at least ``share`` of its cells, with estimated counts.
 
-def heavy_values(keys: DataFrame, share: float = 0.01, k: int = SUMMARY_SIZE) -> DataFrame:
-    """Per column, the ``(vtype, value)`` pairs holding at least ``share`` of its cells, with exact counts.
-
-    Each task keeps a Misra-Gries summary of at most ``k`` counters per
-    column; a summary undercounts any pair by at most the task's cells over
-    ``k + 1``, and summed summaries keep that bound for the whole column.
-    Every pair at or above ``share`` therefore sums to at least
-    ``share - 1/(k+1)`` of the column, and at most ``1 / (share - 1/(k+1))``
-    pairs per column can reach that.  Those candidates, a set bounded by the
-    number of columns rather than by the data, are broadcast and counted
-    exactly in a second pass.
+    An estimate is never below the exact count, so no such pair is missed. It
+    exceeds the exact count by less than 4 cells in every ``tracked``.
     """
-    cells = keys.groupBy("col_name").agg(F.count(F.lit(1)).alias("cells"))
-    summarized = keys.select("col_name", "kind", "raw").mapInPandas(
-        _summaries(k), "col_name string, kind string, raw string, cnt long"
-    )
-    merged = summarized.groupBy("col_name", "kind", "raw").agg(F.sum("cnt").alias("est"))
-    floor = F.lit(share - 1.0 / (k + 1))
-    candidates = (
-        merged.join(F.broadcast(cells), "col_name")
-        .filter(F.col("est") >= floor * F.col("cells"))
-        .select(
-            F.col("col_name").alias("c_col"),
-            F.col("kind").alias("c_kind"),
-            F.col("raw").alias("c_raw"),
-        )
-    )
-    bound = int(1.0 / (share - 1.0 / (k + 1))) + 1
-    widest = candidates.groupBy("c_col").count().agg(F.max("count")).first()[0] or 0
-    if widest > bound:
-        raise RuntimeError(f"{widest} heavy-value candidates in one column exceed the bound of {bound}")
-    match = (
-        (F.col("col_name") == F.col("c_col"))
-        & (F.col("kind") == F.col("c_kind"))
-        & F.col("raw").eqNullSafe(F.col("c_raw"))
-    )
-    exact = (
-        keys.join(F.broadcast(candidates), match, "left_semi")
-        .groupBy("col_name", "kind", "raw")
-        .agg(F.count(F.lit(1)).alias("est_cnt"))
+    if not 10 / tracked <= share <= 1:
+        raise ValueError(f"a share of {share} needs at least {10 / share if share > 0 else float('inf'):.0f} tracked values, and can't exceed 1")
+    top = F.call_function("approx_top_k", F.concat_ws(SEPARATOR, "kind", "raw"), F.lit(int(2 / share)), F.lit(tracked))
+    columns = keys.groupBy("col_name").agg(F.count(F.lit(1)).alias("cells"), top.alias("top"))
+    found = columns.select("col_name", "cells", F.explode("top").alias("found"))
+    kind, raw = _split_key(F.col("found.item"))
+    likely = found.select("col_name", kind.alias("kind"), raw.alias("raw"), F.col("found.count").alias("est_cnt"), "cells")
+    return (
+        finish_frame(likely)
+        .groupBy("col_name", "vtype", "value")
+        .agg(F.sum("est_cnt").alias("est_cnt"), F.max("cells").alias("cells"))
+        .filter(F.col("est_cnt") >= F.lit(share) * F.col("cells"))
     )
-    found = exact.join(F.broadcast(cells), "col_name").filter(F.col("est_cnt") >= F.lit(share) * F.col("cells"))
-    return finish_frame(found).select("col_name", "vtype", "value", "est_cnt", "cells")

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from lakeprofile.operators.merge import merge_period_counts, merge_value_counts
 from lakeprofile.operators.topk import top_values, with_value_rank
-from lakeprofile.plans.profile import profile_table
+from lakeprofile.plans.drift import DriftProfile
+from lakeprofile.plans.profile import Profile, profile_table
 from lakeprofile.plans.state import MANIFEST, RunStore, new_run_id
 from lakeprofile.sources.listing import append_manifest, list_files
 
@@ -45,6 +46,7 @@ class RunResult:
     wrote: bool
     value_counts: DataFrame
     invalid_times: DataFrame
+    period_counts: DataFrame
 
     def ranked(self, k: int = 10) -> DataFrame:
         return with_value_rank(self.value_counts, k)
@@ -107,18 +109,24 @@ def unchanged(store: RunStore) -> RunResult:
     spark, last = store.spark, store.latest_committed()
     schema = "col_name string, vtype string, value string, cnt bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
     counts = spark.createDataFrame([], schema) if last is None else store.read(last, "valuecounts")
-    return RunResult(None, False, counts, spark.createDataFrame([], "raw_value string, cnt bigint"))
+    period_schema = "col_name string, period string, total_cnt bigint, null_cnt bigint"
+    periods = spark.createDataFrame([], period_schema) if last is None else store.read(last, "periodcounts")
+    return RunResult(None, False, counts, spark.createDataFrame([], "raw_value string, cnt bigint"), periods)
 
 
 def commit_new_rows(
     store: RunStore, new_rows: DataFrame, read_files: DataFrame, time_col: str, epoch_unit: str | None = None, run_id: str | None = None
 ) -> RunResult:
     """Merge the profile of new rows into the last snapshot and commit it with ``read_files.path`` in its manifest."""
+    return commit_profile(store, profile_table(new_rows, time_col, epoch_unit), read_files, run_id)
+
+
+def commit_profile(store: RunStore, profile: Profile | DriftProfile, read_files: DataFrame, run_id: str | None = None) -> RunResult:
+    """Merge a profile into the last snapshot and commit it with ``read_files.path`` in its manifest."""
     last = store.latest_committed()
     run_id = run_id or new_run_id()
     if last is not None and run_id <= last:
         raise ValueError(f"run id {run_id} does not follow the last committed run {last}")
-    profile = profile_table(new_rows, time_col, epoch_unit)
     vc, pc = profile.value_counts, profile.period_counts
     if last is not None:
         vc = merge_value_counts(store.read(last, "valuecounts"), vc)
@@ -135,7 +143,7 @@ def commit_new_rows(
         },
     )
     store.commit(run_id, append_manifest(processed_paths(store), read_files, run_id))
-    return RunResult(run_id, True, written, store.read(run_id, "invalidtimes"))
+    return RunResult(run_id, True, written, store.read(run_id, "invalidtimes"), store.read(run_id, "periodcounts"))
 
 
 def profile_new_files(

@@ -138,6 +138,11 @@ def read_by_schema(spark: SparkSession, files: DataFrame, skip_unreadable: bool
     schemas = writer_schemas(files)
     if not skip_unreadable and (broken := schemas.filter(F.col("writer_schema").isNull()).first()):
         raise ValueError(f"{broken.path} holds no Avro schema")
+    return group_by_schema(spark, schemas)
+
+
+def group_by_schema(spark: SparkSession, schemas: DataFrame) -> list[SchemaGroup]:
+    """One scan per schema of :func:`writer_schemas`, in the order of their ids; files without one are left out."""
     schemas = schemas.filter(F.col("writer_schema").isNotNull())
     groups = schemas.groupBy("schema_id", "writer_schema").agg(F.sort_array(F.collect_list("path")).alias("paths"))
     out = []
