@@ -10,7 +10,9 @@ Equal shingle sets are merged before banding. A band's bucket is never
 expanded into all pairs: its members are compared with one leader each round,
 the member that shares most bands with others, as the original of many edited
 copies does. Once few pairs are left in different components, or leaders no
-longer join any, these are compared as well, so that no link is missed.
+longer join any, these are compared as well, so that no link is missed:
+crowded buckets in blocks that give back their links only, the others pair by
+pair.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
@@ -32,6 +34,12 @@ UNIVERSE = 1 << 22
 BANDS, ROWS = 32, 6
 #: Pairs left per bucket member from which all of them are compared.
 FEW_PAIRS = 1
+#: Members above which a bucket is compared in blocks: sending each set once then costs less than sending it with each pair.
+CROWDED = 8
+#: Sets and shingles that one side of a block holds.
+BLOCK_SETS, BLOCK_SHINGLES = 1000, 1_000_000
+#: Shingles whose bits are compared at once.
+BLOCK_BITS = 1 << 14
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -126,8 +134,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         # Rounds that no longer help end too: what is left has to be compared in any case.
         last = left <= FEW_PAIRS * size or (before is not None and left > 0.8 * before)
         before = left
-        pairs = _remaining_pairs(members, percent) if last else _leader_pairs(members, percent)
-        merged = connected_components(saved(_confirmed(pairs, sets, percent), "confirmed"))
+        links = _remaining_links(members, sets, percent) if last else _confirmed(_leader_pairs(members, percent), sets, percent)
+        merged = connected_components(saved(links, "confirmed"))
         merged = merged.select(F.col("node").alias("component"), F.col("component").alias("lower"))
         joined = labels.join(merged, "component", "left")
         labels = saved(joined.select("node", "shared", F.coalesce("lower", "component").alias("component")), "labels")
@@ -199,15 +207,86 @@ def _leader_pairs(members: DataFrame, percent: int) -> DataFrame:
     return _ordered(members.join(leaders, "key").where("component != other_component").where(_similar_sizes(percent)))
 
 
-def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All members of a bucket that are in different components, without the pairs inside its largest component."""
-    sizes = members.groupBy("key", "component").count()
-    main = sizes.groupBy("key").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    open_members = saved(members.join(saved(main.select("key", "main"), "open-keys"), "key"), "open-members")
-    outside = open_members.where("component != main").select(
+def _remaining_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between all members of a bucket that are in different components.
+
+    At least one side of each pair is outside the bucket's largest component.
+    """
+    sizes = members.groupBy("key", "component").agg(F.count("*").alias("members"), F.sum("n").alias("shingles"))
+    total = sizes.groupBy("key").agg(
+        F.max(F.struct("members", "shingles", "component")).alias("main"), F.sum("members").alias("members"), F.sum("shingles").alias("shingles"), F.count("*").alias("parts")
+    )
+
+    def slices(members: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(members / BLOCK_SETS, shingles / BLOCK_SHINGLES)).cast("int")
+
+    open_keys = total.where("parts > 1").select(
+        "key",
+        F.col("main.component").alias("main"),
+        "members",
+        slices(F.col("members"), F.col("shingles")).alias("slices"),
+        slices(F.col("members") - F.col("main.members"), F.col("shingles") - F.col("main.shingles")).alias("outside_slices"),
+    )
+    open_members = saved(members.join(saved(open_keys, "open-keys"), "key"), "open-members")
+    few = open_members.where(F.col("members") <= CROWDED)
+    outside = few.where("component != main").select(
         "key", F.col("node").alias("other_node"), F.col("component").alias("other_component"), F.col("n").alias("other_n")
     )
-    return _ordered(open_members.join(outside, "key").where("component != other_component").where(_similar_sizes(percent)))
+    pairs = _ordered(few.join(outside, "key").where("component != other_component").where(_similar_sizes(percent)))
+    return _confirmed(pairs, sets, percent).union(_block_links(open_members.where(F.col("members") > CROWDED), sets, percent)).distinct()
+
+
+def _block_links(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) in crowded buckets: each slice of the sets outside the largest component meets each slice of all sets."""
+
+    def own(slices: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(slices)).cast("int")
+
+    def every(slices: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(slices) - 1))
+
+    asking = crowd.where("component != main").select("key", own("outside_slices").alias("row"), every("slices").alias("column"), F.lit(True).alias("asks"), "node", "component")
+    asked = crowd.select("key", every("outside_slices").alias("row"), own("slices").alias("column"), F.lit(False).alias("asks"), "node", "component")
+    dealt = saved(asking.union(asked), "blocks").join(sets, F.col("node") == F.col("id")).drop("id")
+    node_type = crowd.schema["component"].dataType
+    return dealt.groupBy("key", "row", "column").applyInArrow(_linked(percent), T.StructType([T.StructField("a", node_type), T.StructField("b", node_type)]))
+
+
+def common_counts(shingles: np.ndarray, owners: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Intersection sizes of sets ``rows`` with sets ``columns``; shingle i belongs to set ``owners[i]``."""
+    kinds, place = np.unique(shingles, return_inverse=True)
+    order = np.argsort(place, kind="stable")
+    place, owners = place[order], owners[order]
+    starts = np.searchsorted(place, np.arange(0, len(kinds) + BLOCK_BITS, BLOCK_BITS))
+    common = np.zeros((len(rows), len(columns)), np.int64)
+    for i, (start, end) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
+        held = np.zeros((max(rows.max(), columns.max()) + 1, BLOCK_BITS), bool)
+        held[owners[start:end], place[start:end] - i * BLOCK_BITS] = True
+        bits = np.packbits(held, axis=1).view(np.uint64)
+        asked = bits[columns]
+        for at, row in enumerate(rows):
+            common[at] += np.bitwise_count(bits[row] & asked).sum(axis=1, dtype=np.int64)
+    return common
+
+
+def _linked(percent: int):
+    def linked(block: pa.Table) -> pa.Table:
+        """Pairs of components with an asking and an asked set that are similar enough."""
+        asks = block.column("asks").to_numpy()
+        rows, columns = np.flatnonzero(asks), np.flatnonzero(~asks)
+        found = np.zeros((2, 0), np.int64)
+        components = block.column("component").combine_chunks().dictionary_encode()
+        if len(rows) and len(columns):
+            sizes = block.column("shingles").combine_chunks().value_lengths().to_numpy()
+            common = common_counts(block.column("shingles").combine_chunks().flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes), rows, columns)
+            similar = 100 * common >= percent * (sizes[rows][:, None] + sizes[columns] - common)
+            x, y = np.nonzero(similar)
+            of = components.indices.to_numpy()
+            found = np.unique([of[rows[x]], of[columns[y]]], axis=1)
+            found = found[:, found[0] != found[1]]
+        return pa.table({"a": components.dictionary.take(pa.array(found[0])), "b": components.dictionary.take(pa.array(found[1]))})
+
+    return linked
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lakeprofile.llm import near_duplicates as near_duplicates_module
 from lakeprofile.llm.components import connected_components
 from lakeprofile.llm.near_duplicates import near_duplicates, without_near_duplicates
 
@@ -54,6 +55,22 @@ def test_groups_equal_those_of_all_pairs(spark, size):
     assert found == all_pairs(rows, size)
 
 
+def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+    """Edited copies of one invented text, most of them too far from each other to link, in blocks of a few sets."""
+    for name, value in {"FEW_PAIRS": 10**9, "CROWDED": 2, "BLOCK_SETS": 7, "BLOCK_BITS": 128}.items():
+        monkeypatch.setattr(near_duplicates_module, name, value)
+    chance = random.Random(5)
+    rows = []
+    for i in range(60):
+        words = [f"w{x}" for x in range(100)]
+        for _ in range(chance.randrange(3, 9)):
+            words[chance.randrange(100)] = f"x{chance.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    rows += [(i + 100, text) for i, text in made_up_rows()]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == all_pairs(rows, 2)
+
+
 def test_bundled_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.collect()]
