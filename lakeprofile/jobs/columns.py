@@ -38,3 +38,8 @@ def column_length_stats(spark: SparkSession, root: str) -> DataFrame:
 def value_pattern_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per text column, how often each shape of values occurs and since when."""
     return _of_all_tables(spark, root, analysis.value_patterns, text_only=True)
+
+
+def join_candidates_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of all raw tables that share values, to learn how tables of different systems could be joined."""
+    return analysis.join_candidates(_of_all_tables(spark, root, lambda counts: counts))

@@ -291,3 +291,33 @@ def normalize_imported(value_counts: DataFrame, by: Sequence[str] = ()) -> DataF
     return fixed.groupBy(*by, "col_name", "vtype", "value").agg(
         F.sum("cnt").cast("long").alias("cnt"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )
+
+
+def join_candidates(value_counts: DataFrame) -> DataFrame:
+    """Ordered pairs of columns that share values, with the share of the first column's values that the other holds.
+
+    ``value_counts`` has the column ``table_name`` besides the usual ones.
+    Values compare as exact text, whatever their type; missing cells are left
+    out. Each distinct value gathers the columns that hold it, whose number
+    the schemas bound.
+    """
+    column = F.struct("table_name", "col_name")
+    held = value_counts.filter(_filled()).groupBy("value").agg(F.collect_set(column).alias("columns"))
+    # Values that the same columns hold are counted together before any pair is formed.
+    groups = held.groupBy(F.array_sort("columns").alias("columns")).agg(F.count(F.lit(1)).alias("n"))
+    pairs = groups.select("n", "columns", F.explode("columns").alias("x")).select("n", "x", F.explode("columns").alias("y"))
+    shared = pairs.groupBy("x", "y").agg(F.sum("n").alias("shared"))
+    sizes = shared.filter("x = y").select("x", F.col("shared").alias("n_values"))
+    return (
+        shared.filter("x != y")
+        .join(sizes, "x")
+        .select(
+            "x.table_name",
+            "x.col_name",
+            F.col("y.table_name").alias("other_table"),
+            F.col("y.col_name").alias("other_col"),
+            "n_values",
+            "shared",
+            (F.col("shared").cast("double") / F.col("n_values").cast("double")).alias("containment"),
+        )
+    )

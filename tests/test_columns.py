@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from lakeprofile.jobs import accounts, employees, movements
 from lakeprofile.jobs.accounts import profile_invariants_accounts
+from lakeprofile.jobs.columns import join_candidates_lake
 from lakeprofile.jobs.runs import in_batches
 from lakeprofile.operators import analysis
 from lakeprofile.operators.sketch import heavy_values
@@ -41,6 +43,24 @@ def test_column_report(counts):
     assert found["blank"] == (200, 0, 0.0, 0, 0, None, None, 0, None, None)
 
 
+def test_join_candidates(spark):
+    rows = [("a", "id", "int", "1"), ("a", "id", "unicode", "1"), ("a", "id", "int", "2"), ("a", "name", "unicode", "X"), ("a", "name", "null", "null")]
+    rows += [("b", "ref", "unicode", "1"), ("b", "ref", "unicode", "x"), ("b", "ref", "null", "null"), ("b", "ref", "empty", "")]
+    found = analysis.join_candidates(spark.createDataFrame(rows, "table_name string, col_name string, vtype string, value string"))
+    assert sorted(map(tuple, found.collect())) == [("a", "id", "b", "ref", 2, 1, 0.5), ("b", "ref", "a", "id", 2, 1, 0.5)]
+
+
+def test_join_candidates_of_tables(spark, odd):
+    """Against a comparison of whole value sets."""
+    sets = {}
+    for table, counts in {"crm_accounts": accounts.value_counts_accounts, "erp_movements": movements.value_counts_movements, "hr_employees": employees.value_counts_employees}.items():
+        for r in counts(spark, odd).filter("vtype NOT IN ('null', 'empty')").collect():
+            sets.setdefault((table, r.col_name), set()).add(r.value)
+    wanted = {(*a, *b): (len(sets[a]), len(sets[a] & sets[b])) for a in sets for b in sets if a != b and sets[a] & sets[b]}
+    found = join_candidates_lake(spark, odd).collect()
+    assert {tuple(r)[:4]: (r.n_values, r.shared) for r in found} == wanted and len(found) == len(wanted)
+
+
 def test_variants_lower_each_character_alone(spark):
     rows = [("c", "unicode", v, 1, DAY, DAY) for v in ("ΟΔΟΣ", "οδοσ ", "İT", "it", "alone")]
     found = analysis.case_space_variants(spark.createDataFrame(rows, COUNTS)).collect()
