@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
-from lakeprofile.llm.tables import hashed_sample
+from lakeprofile.llm.tables import LABELLED, hashed_sample
 
 WIDTH, NONZERO, HIDDEN = 64, 4, 32
 MAX_WORDS = 30_000
@@ -132,7 +132,7 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 150) -> QualityModel
 
 def sample_rows(labelled: DataFrame, id_col: str, text_col: str, label_col: str, max_rows: int) -> tuple[list[str], np.ndarray]:
     """At most ``max_rows`` labelled texts, chosen by the hash of their id."""
-    usable = labelled.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label")).dropna()
+    usable = labelled.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label")).where(LABELLED)
     rows = sorted(hashed_sample(usable, "id", max_rows))
     return [r.text for r in rows], np.array([r.label for r in rows])
 

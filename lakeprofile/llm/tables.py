@@ -9,6 +9,9 @@ from xxhash import xxh3_64_intdigest
 
 from lakeprofile.session import fresh_dir
 
+#: Rows that a classifier can learn from. Unlike ``dropna``, these conditions sink below a join, so that it needn't carry the texts.
+LABELLED = "id IS NOT NULL AND text IS NOT NULL AND label IS NOT NULL"
+
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table stored as ``<name>.parquet`` in the folder, a local path or any store that Spark reads."""

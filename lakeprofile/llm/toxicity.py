@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprofile.llm.tables import hashed_sample
+from lakeprofile.llm.tables import LABELLED, hashed_sample
 
 ASCII_LETTERS = bytes(x if x > 127 or chr(x).isalpha() else 32 for x in range(256))
 #: UTF-8 forms of the Latin-1 signs and of the general and CJK punctuation.
@@ -139,7 +139,7 @@ def document_frequencies(docs: DataFrame, text_col: str, words: list[bytes]) ->
 def fit(labelled: DataFrame, docs: DataFrame, id_col: str, text_col: str, label_col: str, max_examples: int) -> ExampleIndex:
     """Index at most ``max_examples`` labelled rows, chosen by the hash of their id; rarities come from all of ``docs``."""
     usable = labelled.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = sorted(hashed_sample(usable.dropna(), "id", max_examples))
+    rows = sorted(hashed_sample(usable.where(LABELLED), "id", max_examples))
 
     def rarity(words: list[bytes]) -> np.ndarray:
         spread, texts = document_frequencies(docs, text_col, words)
