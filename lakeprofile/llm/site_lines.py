@@ -1,7 +1,9 @@
 """Removing boilerplate lines by their frequency relative to their site.
 
 A line is boilerplate on a host when the share of the host's pages that hold
-it exceeds a ratio. Counts are combined before the shuffle, so neither a
+it exceeds a ratio. Copies and near copies of a page count as one page, or
+else a text that was copied often would pass for boilerplate and vanish from
+all its copies. Counts are combined before the shuffle, so neither a
 large host nor a common line gathers in one task; a host has at most
 (mean lines per page / ratio) such lines.
 """
@@ -11,18 +13,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeprofile.llm.near_duplicates import near_duplicates
 from lakeprofile.llm.tables import saved
 
 VISIBLE = r"[^ \t-\r]"
+#: Pages are near copies if their sets of word pairs share this many hundredths of their union.
+#: An edited word changes two pairs, but five runs of five words, so that pairs find more of the edited copies.
+COPY_WORDS, COPY_PERCENT = 2, 80
 
 
-def boilerplate_lines(pages: DataFrame, host_col: str, text_col: str, ratio: float, min_pages: int) -> DataFrame:
-    """Per host (host) the hashes of its boilerplate lines (boilerplate) and its number of pages (pages)."""
-    held = pages.where(F.col(host_col).isNotNull()).select(F.col(host_col).alias("host"), F.col(text_col).cast("string").alias("text"))
+def distinct_pages(pages: DataFrame, host_col: str, text_col: str) -> DataFrame:
+    """Per host (host) the line hashes (lines) of one page of every group of copies and near copies.
+
+    Pages without words are copies of each other.
+    """
+    # Whole rows are hashed, as pages need not have an id of their own.
+    held = pages.where(F.col(host_col).isNotNull()).select(
+        F.xxhash64(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"), F.col(host_col).alias("host"), F.col(text_col).cast("string").alias("text")
+    )
+    copies = near_duplicates(held, "page", "text", shingle_words=COPY_WORDS, percent=COPY_PERCENT)
+    groups = saved(copies.select("page", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group")).distinct(), "page-groups")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(VISIBLE))
-    hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
+    hashes = F.coalesce(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line))), F.array().cast("array<bigint>"))
+    grouped = held.select("page", "host", hashes.alias("lines")).join(groups, "page").groupBy("host", "group")
+    return grouped.agg(F.min(F.struct("page", "lines")).alias("first")).select("host", "first.lines")
+
+
+def boilerplate_lines(pages: DataFrame, host_col: str, text_col: str, ratio: float, min_pages: int) -> DataFrame:
+    """Per host (host) the hashes of its boilerplate lines (boilerplate) and its number of distinct pages (pages)."""
     # A null stands for the page itself, so that one grouping counts pages and lines.
-    counted = held.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), F.coalesce(hashes, F.array().cast("array<bigint>")))).alias("line"))
+    counted = distinct_pages(pages, host_col, text_col).select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "lines")).alias("line"))
     counts = saved(counted.groupBy("host", "line").agg(F.count("*").alias("n")).where((F.col("n") >= min_pages) | F.col("line").isNull()), "line-counts")
     totals = counts.where("line is null").select("host", F.col("n").alias("pages"))
     return (
@@ -42,7 +62,8 @@ def without_site_boilerplate(
     Returns the input's columns with the shortened text, and dropped_lines,
     how many lines went. Lines end at \\\\n; lines without a visible character
     stay. A line that a page repeats counts once for that page, and all its
-    copies go. Pages without a host or a text stay as they are. A page of
+    copies go. Copies and near copies of a page on the same host count as one
+    page. Pages without a host or a text stay as they are. A page of
     boilerplate only keeps its row, with an empty text.
     """
     host_name = "host of the page"

@@ -1,7 +1,9 @@
 """Boilerplate lines against counts in plain dictionaries."""
 
+import random
 from collections import Counter
 
+from lakeprofile.llm.near_duplicates import without_near_duplicates
 from lakeprofile.llm.site_lines import without_site_boilerplate
 
 
@@ -27,3 +29,18 @@ def test_equal_to_plain_counts(spark):
         assert result.columns == [*docs.columns, "dropped_lines"]
         assert {r.doc_id: r.text for r in result.collect()} == plain(rows, ratio, min_pages)
     assert without_site_boilerplate(docs.limit(0), "source").count() == 0
+
+
+def test_copied_documents_keep_their_text(spark):
+    """Invented pages of one host: a third are copies of one text, a third edited copies of another; all have a menu."""
+    chance = random.Random(1)
+
+    def lines():
+        return [" ".join(f"w{chance.randrange(10**6)}" for _ in range(20)) for _ in range(10)]
+
+    copied, edited = lines(), lines()
+    texts = [copied] * 30 + [[*edited[:i], f"{edited[i]} edit{n}", *edited[i + 1 :]] for n in range(30) for i in [n % 10]] + [lines() for _ in range(30)]
+    docs = spark.createDataFrame([(i, "a", "\n".join(["Menu", *x])) for i, x in enumerate(texts)], "doc_id long, source string, text string")
+    shortened = without_site_boilerplate(docs, "source")
+    assert {r.doc_id: r.text for r in shortened.collect()} == {i: "\n".join(x) for i, x in enumerate(texts)}
+    assert sorted(r.doc_id for r in without_near_duplicates(shortened).collect()) == [0, 30, *range(60, 90)]
