@@ -55,10 +55,14 @@ def boilerplate_lines(pages: DataFrame, host_col: str, text_col: str, ratio: flo
 
 
 def without_site_boilerplate(
-    pages: DataFrame, host: str | Column = "source", text_col: str = "text", ratio: float = 0.08, min_pages: int = 5
+    pages: DataFrame, host: str | Column = "source", text_col: str = "text", ratio: float = 0.08, min_pages: int = 2
 ) -> DataFrame:
     """Drop the lines that more than ``ratio`` of a host's pages hold, if at least ``min_pages`` pages hold them.
 
+    Menus and notices often belong to one section of a site. The default ratio
+    finds them on sites of up to twelve sections of equal size, as a twelfth is
+    just above 0.08. Two pages are the fewest that show a repetition.
+
     Returns the input's columns with the shortened text, and dropped_lines,
     how many lines went. Lines end at \\\\n; lines without a visible character
     stay. A line that a page repeats counts once for that page, and all its

@@ -44,3 +44,10 @@ def test_copied_documents_keep_their_text(spark):
     shortened = without_site_boilerplate(docs, "source")
     assert {r.doc_id: r.text for r in shortened.collect()} == {i: "\n".join(x) for i, x in enumerate(texts)}
     assert sorted(r.doc_id for r in without_near_duplicates(shortened).collect()) == [0, 30, *range(60, 90)]
+
+
+def test_small_hosts_lose_their_boilerplate(spark):
+    """Invented pages: three of ten, and two of four, have a menu."""
+    rows = [(i, host, ("Menu\n" if i < menus else "") + " ".join(f"{host}{i}w{n}" for n in range(20))) for host, size, menus in (("a", 10, 3), ("b", 4, 2)) for i in range(size)]
+    found = without_site_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string"), "source").collect()
+    assert {(r.source, r.doc_id): r.text for r in found} == {(host, i): text.removeprefix("Menu\n") for i, host, text in rows}
