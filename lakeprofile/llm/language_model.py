@@ -59,7 +59,7 @@ def _counted(part: pa.Table) -> pa.Table:
     grams = [np.frombuffer(x, np.uint64) for x in part.column("grams").to_pylist()]
     counts = [np.frombuffer(x, np.uint32) for x in part.column("counts").to_pylist()]
     _, place = np.unique(np.concatenate(grams), return_inverse=True)
-    totals = np.minimum(np.bincount(place, weights=np.concatenate(counts)), 2**32 - 1).astype(np.uint32)[place]
+    totals = np.bincount(place, weights=np.concatenate(counts)).astype(np.int64)[place]
     ends = np.cumsum([len(x) for x in grams])
     back = [totals[end - len(x) : end].tobytes() for x, end in zip(grams, ends, strict=True)]
     return pa.table({"part": part.column("part"), "block": part.column("block"), "counts": pa.array(back, pa.binary())})
@@ -85,7 +85,7 @@ def _scored(order: int, corpus_words: int, backoff: float):
         grams = _block_grams(block.column("text").cast(pa.binary()).to_pylist(), order)
         keys = np.unique(np.concatenate(grams)) if grams else np.zeros(0, np.uint64)
         by_part = counted.sort_by("part").column("counts").to_pylist()
-        totals = np.concatenate([np.frombuffer(x, np.uint32) for x in by_part]) if by_part else np.zeros(0, np.uint32)
+        totals = np.concatenate([np.frombuffer(x, np.int64) for x in by_part]) if by_part else np.zeros(0, np.int64)
         words = [len((text or b"").split()) for text in block.column("text").cast(pa.binary()).to_pylist()]
         sums = [backoff_scores(g, n, order, keys, totals, corpus_words, backoff) if n else None for g, n in zip(grams, words, strict=True)]
         return pa.table({"id": block.column("id"), "n_words": pa.array(words, pa.int64()), "log_score": pa.array(sums, pa.float64())})

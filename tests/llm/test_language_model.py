@@ -3,6 +3,8 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeprofile.llm import language_model
@@ -44,3 +46,10 @@ def test_equal_to_plain_counts(spark, monkeypatch, order, block_chars):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert language_model_scores(docs).count() == 0
+
+
+def test_counts_beyond_32_bits():
+    gram, count = np.array([7], np.uint64).tobytes(), np.array([3_000_000_000], np.uint32).tobytes()
+    sent = pa.table({"part": pa.array([0, 0], pa.int32()), "block": [0, 1], "grams": [gram, gram], "counts": [count, count]})
+    back = language_model._counted(sent).column("counts").to_pylist()
+    assert [np.frombuffer(x, np.int64).tolist() for x in back] == [[6_000_000_000]] * 2
