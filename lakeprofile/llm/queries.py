@@ -50,8 +50,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's stupid-backoff score under the bigram counts of all others."""
-    return language_model.language_model_scores(corpus_table(spark, folder, "documents"), order=2)
+    """Every document's stupid-backoff score under the counts of up to three successive words in all others."""
+    return language_model.language_model_scores(corpus_table(spark, folder, "documents"), order=3)
 
 
 def _joined_spans(spans: Column) -> Column:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lakeprofile.llm import language_model
+from lakeprofile.llm import language_model, queries
 from lakeprofile.llm.language_model import language_model_scores
 
 
@@ -53,3 +53,12 @@ def test_counts_beyond_32_bits():
     sent = pa.table({"part": pa.array([0, 0], pa.int32()), "block": [0, 1], "grams": [gram, gram], "counts": [count, count]})
     back = language_model._counted(sent).column("counts").to_pylist()
     assert [np.frombuffer(x, np.int64).tolist() for x in back] == [[6_000_000_000]] * 2
+
+
+def test_word_order_beyond_pairs_counts(spark, tmp_path):
+    """The last of these invented texts has common word pairs only, in an order that no other text has."""
+    texts = ["a b x", "a b x", "y b c", "y b c", "a b c"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.log_score for r in queries.language_model_scores(spark, str(tmp_path)).collect()}
+    assert found == {i: pytest.approx(x) for i, x in enumerate(plain_scores(texts, 3))}
+    assert found[4] != pytest.approx(plain_scores(texts, 2)[4])
