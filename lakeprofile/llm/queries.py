@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeprofile.llm import (
     byte_pairs,
+    language_id,
     language_model,
     mixing,
     near_duplicates,
@@ -128,3 +129,10 @@ def rule_based_quality(spark: SparkSession, folder: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     traits = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select(*traits, failed.alias("base_failed"), (~failed & F.col("good")).alias("kept"), "quality")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from the labelled languages of documents outside the held-out fold."""
+    docs, held_out = corpus_table(spark, folder, "documents"), _fold(4) == 2
+    judged = language_id.languages(docs, language_id.fit(docs.where(~held_out)))
+    return judged.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
