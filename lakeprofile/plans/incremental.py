@@ -20,8 +20,8 @@ from lakeprofile.operators.merge import merge_period_counts, merge_value_counts
 from lakeprofile.operators.topk import top_values, with_value_rank
 from lakeprofile.plans.drift import DriftProfile
 from lakeprofile.plans.profile import Profile, profile_table
-from lakeprofile.plans.state import MANIFEST, RunStore, new_run_id
-from lakeprofile.sources.listing import append_manifest, list_files
+from lakeprofile.plans.state import MANIFEST, RunStore
+from lakeprofile.sources.listing import append_manifest, list_files, literal_path
 
 VALUE_COLUMNS = ["col_name", "vtype", "value", "cnt", "first_seen", "last_seen"]
 PERIOD_COLUMNS = ["col_name", "period", "total_cnt", "null_cnt"]
@@ -87,30 +87,33 @@ def profile_incremental(
     """Profile the rows of files not in the last committed manifest and commit a merged snapshot.
 
     ``only_files`` restricts the run to rows of those files (a batch of a
-    replay).  The manifest gains the files whose rows were read.
+    replay).  The manifest gains the files whose rows were read.  Rows that
+    name no file are an error, as every later run would count them again.
     """
+    if not rows.filter(F.col(file_col).isNull()).isEmpty():
+        raise ValueError(f"some rows have no {file_col}, so no run could tell whether they were counted")
     manifest = processed_paths(store)
     candidates = rows if only_files is None else filter_by_files(rows, only_files, file_col, keep=True)
     new_rows = filter_by_files(candidates, manifest, file_col, keep=False)
     if new_rows.isEmpty():
         return unchanged(store)
-    read_files = new_rows.select(F.col(file_col).alias("path")).filter(F.col("path").isNotNull()).distinct()
+    read_files = new_rows.select(F.col(file_col).alias("path")).distinct()
     return commit_new_rows(store, new_rows, read_files, time_col, epoch_unit, run_id)
 
 
 def processed_paths(store: RunStore) -> DataFrame:
     """The manifest of the last committed run; empty before the first one."""
-    last = store.latest_committed()
-    return store.spark.createDataFrame([], MANIFEST_SCHEMA) if last is None else store.read(last, MANIFEST)
+    manifest = store.last(MANIFEST)
+    return store.spark.createDataFrame([], MANIFEST_SCHEMA) if manifest is None else manifest
 
 
 def unchanged(store: RunStore) -> RunResult:
     """The outcome of a run without new files: the last snapshot, and nothing written."""
-    spark, last = store.spark, store.latest_committed()
+    spark, counts, periods = store.spark, store.last("valuecounts"), store.last("periodcounts")
     schema = "col_name string, vtype string, value string, cnt bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
-    counts = spark.createDataFrame([], schema) if last is None else store.read(last, "valuecounts")
+    counts = spark.createDataFrame([], schema) if counts is None else counts
     period_schema = "col_name string, period string, total_cnt bigint, null_cnt bigint"
-    periods = spark.createDataFrame([], period_schema) if last is None else store.read(last, "periodcounts")
+    periods = spark.createDataFrame([], period_schema) if periods is None else periods
     return RunResult(None, False, counts, spark.createDataFrame([], "raw_value string, cnt bigint"), periods)
 
 
@@ -124,13 +127,13 @@ def commit_new_rows(
 def commit_profile(store: RunStore, profile: Profile | DriftProfile, read_files: DataFrame, run_id: str | None = None) -> RunResult:
     """Merge a profile into the last snapshot and commit it with ``read_files.path`` in its manifest."""
     last = store.latest_committed()
-    run_id = run_id or new_run_id()
+    run_id = run_id or store.next_run_id()
     if last is not None and run_id <= last:
         raise ValueError(f"run id {run_id} does not follow the last committed run {last}")
     vc, pc = profile.value_counts, profile.period_counts
-    if last is not None:
-        vc = merge_value_counts(store.read(last, "valuecounts"), vc)
-        pc = merge_period_counts(store.read(last, "periodcounts"), pc)
+    if (stored := store.last("valuecounts")) is not None:
+        vc = merge_value_counts(stored, vc)
+        pc = merge_period_counts(store.last("periodcounts"), pc)
 
     store.write_results(run_id, {"valuecounts": vc.select(*VALUE_COLUMNS)})
     written = store.read(run_id, "valuecounts")
@@ -166,7 +169,7 @@ def profile_new_files(
     paths = [f"{parent}/{r.path}" for r in new.orderBy("path").collect()]  # a scan needs its file list on the driver
     if not paths:
         return unchanged(store)
-    rows = read(paths) if read else store.spark.read.parquet(*paths)
+    rows = read(paths) if read else store.spark.read.parquet(*map(literal_path, paths))
     return commit_new_rows(store, rows, new, time_col, epoch_unit, run_id)
 
 

@@ -14,6 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeprofile.sources.tsv import read_text_run
+
+RUN_ID_FORMAT = "%Y%m%dT%H%M%SZ"
 RESULTS = ("valuecounts", "topvalues", "periodcounts", "invalidtimes")
 MANIFEST = "manifest"
 
@@ -21,7 +24,7 @@ MANIFEST = "manifest"
 def new_run_id(now: dt.datetime | None = None) -> str:
     """A sortable UTC run id for the current time."""
     t = now or dt.datetime.now(dt.timezone.utc)
-    return t.strftime("%Y%m%dT%H%M%SZ")
+    return t.strftime(RUN_ID_FORMAT)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,7 +38,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in a folder; none if it does not exist."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -44,12 +48,18 @@ def _children(spark: SparkSession, path: str) -> list[str]:
 
 @dataclass(frozen=True)
 class RunStore:
-    """The run folders of one table below an output root."""
+    """The run folders of one table below an output root.
+
+    ``text_run`` names a folder in which an older version left its last run as
+    text; it is the state before the first run of this store, and is never
+    written to.
+    """
 
     spark: SparkSession
     out_root: str
     system_name: str
     table_name: str
+    text_run: str | None = None
 
     @property
     def table_dir(self) -> str:
@@ -60,7 +70,7 @@ class RunStore:
 
     def runs(self) -> list[str]:
         """Every run folder, committed or not, in run-id order."""
-        return sorted(_children(self.spark, self.table_dir))
+        return sorted(folders(self.spark, self.table_dir))
 
     def committed_runs(self) -> list[str]:
         """Runs whose manifest exists, in run-id order."""
@@ -70,6 +80,20 @@ class RunStore:
         runs = self.committed_runs()
         return runs[-1] if runs else None
 
+    def next_run_id(self) -> str:
+        """An id for a run that starts now, later than the last committed one even if that began within this second."""
+        now, last = new_run_id(), self.latest_committed()
+        if last is None or now > last:
+            return now
+        return new_run_id(dt.datetime.strptime(last, RUN_ID_FORMAT) + dt.timedelta(seconds=1))
+
+    def last(self, name: str) -> DataFrame | None:
+        """A result of the last committed run or, before the first one, of the text run; None without either."""
+        run_id = self.latest_committed()
+        if run_id is not None:
+            return self.read(run_id, name)
+        return read_text_run(self.spark, self.text_run, name) if self.text_run else None
+
     def read(self, run_id: str, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.run_dir(run_id)}/{name}")
 

@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprofile.sources.listing import literal_path
+
 # Task code of this module travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -107,7 +109,7 @@ def writer_schemas(files: DataFrame) -> DataFrame:
 
 def list_avro_files(spark: SparkSession, root: str) -> DataFrame:
     """Every non-empty, non-hidden file below ``root``, by full path."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(literal_path(root))
     return found.filter(F.col("length") > 0).select("path")
 
 
@@ -147,7 +149,7 @@ def group_by_schema(spark: SparkSession, schemas: DataFrame) -> list[SchemaGroup
     groups = schemas.groupBy("schema_id", "writer_schema").agg(F.sort_array(F.collect_list("path")).alias("paths"))
     out = []
     for g in groups.orderBy("schema_id").collect():
-        rows = spark.read.format(AVRO_FORMAT).option("avroSchema", g.writer_schema).load(list(g.paths))
+        rows = spark.read.format(AVRO_FORMAT).option("avroSchema", g.writer_schema).load([literal_path(path) for path in g.paths])
         out.append(SchemaGroup(g.schema_id, g.writer_schema, tuple(g.paths), rows))
     return out
 

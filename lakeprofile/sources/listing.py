@@ -8,6 +8,8 @@ the number of files rather than with the data.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ from lakeprofile.functions.timeparse import instant_to_time
 FILE_COLUMNS = ["path", "system_name", "table_name", "size_bytes", "modified_at"]
 
 
+def literal_path(path: str) -> str:
+    """A path for a Spark reader that takes ``[``, ``{``, ``*`` and ``?`` in it as they are, not as a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root``, recursively, with paths relative to ``root``'s parent.
 
@@ -27,7 +34,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     found = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(base)
+        .load(literal_path(base))
         .select("path", "length", "modificationTime")
     )
     name = base.rsplit("/", 1)[-1]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprofile.functions.render import timestamp_text
+from lakeprofile.sources.listing import literal_path
 
 VALUE_COUNTS_SCHEMA = T.StructType(
     [
@@ -192,3 +193,16 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Read manifest lines ending in LF or CRLF; a trailing carriage return is dropped."""
     raw = _tsv_reader(spark, MANIFEST_SCHEMA).csv(path)
     return raw.select("path", F.regexp_replace("run_id", "\r$", "").alias("run_id"))
+
+
+def read_text_run(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A result of a run that was left as text: ``valuecounts``, ``periodcounts`` or ``manifest``.
+
+    The folder holds the counts in any number of files whose names start with
+    ``valuecounts`` and ``periodcounts``, and the processed files in
+    ``processed-avro-files.txt``.
+    """
+    base = literal_path(folder.rstrip("/"))
+    if name == "manifest":
+        return read_manifest(spark, f"{base}/processed-avro-files.txt")
+    return {"valuecounts": read_value_counts, "periodcounts": read_period_counts}[name](spark, f"{base}/{name}*")
