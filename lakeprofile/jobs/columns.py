@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 
 from lakeprofile.jobs.tables import RAW_TABLES, read_table
 from lakeprofile.operators import analysis
+from lakeprofile.operators.cells import valid_rows
+from lakeprofile.operators.replaced import replaced_values
 from lakeprofile.plans.profile import profile_table
 
 
@@ -43,3 +45,14 @@ def value_pattern_counts(spark: SparkSession, root: str) -> DataFrame:
 def join_candidates_lake(spark: SparkSession, root: str) -> DataFrame:
     """Columns of all raw tables that share values, to learn how tables of different systems could be joined."""
     return analysis.join_candidates(_of_all_tables(spark, root, lambda counts: counts))
+
+
+def replaced_values_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Codes of all raw tables that fell out of use, with those that may have replaced them."""
+    parts = []
+    for t in RAW_TABLES:
+        rows = read_table(spark, root, t.data_table)
+        columns = [c for c in rows.columns if c not in (t.time_col, "source_file")]
+        found = replaced_values(valid_rows(rows, t.time_col, t.epoch_unit), columns)
+        parts.append(found.select(F.lit(t.data_table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)

@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 from lakeprofile.functions.timeparse import period_of
 from lakeprofile.jobs.tables import ACCOUNTS, EMPLOYEES, MOVEMENTS, RawTable, read_table
 from lakeprofile.operators.analysis import normalize_imported, state_consistency
-from lakeprofile.operators.cells import valid_rows
+from lakeprofile.operators.aggregate import invalid_times, period_counts, value_counts
+from lakeprofile.operators.cells import rejected_times, valid_rows
 from lakeprofile.operators.merge import merge_period_counts, merge_value_counts
-from lakeprofile.operators.topk import top_values, with_value_rank
+from lakeprofile.operators.topk import top_value_changes, top_values, with_value_rank
+from lakeprofile.plans.changes import commit_changes
+from lakeprofile.plans.drift import DriftProfile
 from lakeprofile.plans.incremental import RunResult, filter_by_files, profile_first_run, profile_incremental, seed_run
 from lakeprofile.plans.profile import profile_table
-from lakeprofile.plans.state import RunStore, new_run_id
+from lakeprofile.plans.state import CHANGES, RunStore, new_run_id
 from lakeprofile.session import fresh_dir
-from lakeprofile.sources.listing import readable_files
+from lakeprofile.sources.listing import new_files, readable_files
 
 STATE_KEY = ["system_name", "table_name"]
+DELIVERY = "delivery"
 
 
 def prior_value_counts(spark: SparkSession, root: str, table: RawTable) -> DataFrame:
@@ -196,6 +200,44 @@ def top_values_after_merge(spark: SparkSession, root: str) -> DataFrame:
     return top_values(merge_value_counts_movements(spark, root), 10)
 
 
+def top_value_changes_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Values that enter or leave a top ten as the movements' new files are merged month by month.
+
+    The new rows are read and profiled once, apart for each month in which
+    their files were modified. Each month's counts then go into the stored
+    state as a run of its own, which writes only the counts that it changes.
+    """
+    listing, manifest = read_table(spark, root, "lake_files"), processed_files(spark, root)
+    own = (F.col("system_name") == MOVEMENTS.system_name) & (F.col("table_name") == MOVEMENTS.table_name)
+    files = new_files(listing, manifest).filter(own).select("path", F.date_format("modified_at", "yyyy-MM").alias(DELIVERY))
+    store = _new_store(spark, MOVEMENTS)
+    import_prior_state(spark, root, store, MOVEMENTS, manifest)
+
+    raw = read_table(spark, root, MOVEMENTS.data_table)
+    rows = raw.join(files, F.col("source_file") == F.col("path")).drop("path")
+    valid = valid_rows(rows, MOVEMENTS.time_col, MOVEMENTS.epoch_unit)
+    results = [
+        value_counts(valid, raw.columns, by=[DELIVERY]),
+        period_counts(valid, raw.columns, by=[DELIVERY]),
+        invalid_times(rejected_times(rows, MOVEMENTS.time_col, MOVEMENTS.epoch_unit, keep=[DELIVERY]), by=[DELIVERY]),
+    ]
+    parts = []
+    for result in results:
+        target = fresh_dir(spark, "deliveries")
+        result.repartition(DELIVERY).write.partitionBy(DELIVERY).parquet(target)
+        parts.append(spark.read.schema(result.schema).parquet(target))
+
+    changes = fresh_dir(spark, "top-value-changes")
+    for (month,) in files.select(DELIVERY).distinct().orderBy(DELIVERY).collect():
+        before = store.latest_committed()
+        month_parts = (part.filter(F.col(DELIVERY) == month).drop(DELIVERY) for part in parts)
+        run_id = commit_changes(store, DriftProfile(*month_parts), files.filter(F.col(DELIVERY) == month))
+        found = top_value_changes(store.read(before, "topvalues"), store.read(run_id, "topvalues"), store.read(run_id, CHANGES))
+        found.select(F.lit(month).alias(DELIVERY), "*").write.mode("append").parquet(changes)
+    schema = f"{DELIVERY} string, col_name string, vtype string, value string, change string, cnt bigint"
+    return spark.read.schema(schema).parquet(changes) if len(store.committed_runs()) > 1 else spark.createDataFrame([], schema)
+
+
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Keys the next movements run adds or grows, with old and new counts."""
     old = prior_value_counts(spark, root, MOVEMENTS).select("col_name", "vtype", "value", F.col("cnt").alias("old_cnt"))

@@ -29,6 +29,11 @@ def merge_value_counts(*sides: DataFrame, key: Sequence[str] = VALUE_KEY) -> Dat
     )
 
 
+def latest_value_counts(rows: DataFrame, key: Sequence[str] = VALUE_KEY) -> DataFrame:
+    """The latest state of each key out of several successive ones: counts only grow, so the greatest is the latest."""
+    return rows.groupBy(*key).agg(F.max("cnt").alias("cnt"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
 def merge_period_counts(*sides: DataFrame, key: Sequence[str] = PERIOD_KEY) -> DataFrame:
     """Add total and missing counts per key."""
     cols = [*key, "total_cnt", "null_cnt"]

@@ -36,7 +36,7 @@ def run_log(store: RunStore, time_col: str) -> DataFrame:
         store.read(runs[-1], MANIFEST).groupBy("run_id").agg(F.count("*").alias("files_read")),
         per_run("periodcounts", valid),
         per_run("invalidtimes", F.sum("cnt").alias("rows_rejected")),
-        per_run("valuecounts", F.count("*").alias("total_values")),
+        reduce(DataFrame.union, [store.value_counts(run).agg(F.lit(run).alias("run_id"), F.count("*").alias("total_values")) for run in runs]),
     ]
     log = reduce(lambda a, b: a.join(b, "run_id", "left"), parts, store.spark.createDataFrame([(run,) for run in runs], "run_id string")).na.fill(0)
     first_valid, first_values = _taken_over(store, valid)

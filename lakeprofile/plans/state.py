@@ -5,6 +5,10 @@ periodcounts, invalidtimes, manifest}``.  Results are written first and the
 manifest last; a run counts as committed only when its
 manifest exists, so a stopped run is ignored and left in place.  Run ids are
 UTC times ``yyyyMMddTHHmmssZ`` and sort as text.
+
+A run may write ``changedcounts`` instead of ``valuecounts``: the new totals of
+the keys that it changed. The value counts after it are then put together from
+the last full ones and the changes since.
 """
 
 from __future__ import annotations
@@ -14,11 +18,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeprofile.operators.merge import latest_value_counts
 from lakeprofile.sources.tsv import read_text_run
 
 RUN_ID_FORMAT = "%Y%m%dT%H%M%SZ"
 RESULTS = ("valuecounts", "topvalues", "periodcounts", "invalidtimes")
 MANIFEST = "manifest"
+VALUES, CHANGES = "valuecounts", "changedcounts"
 
 
 def new_run_id(now: dt.datetime | None = None) -> str:
@@ -90,9 +96,27 @@ class RunStore:
     def last(self, name: str) -> DataFrame | None:
         """A result of the last committed run or, before the first one, of the text run; None without either."""
         run_id = self.latest_committed()
-        if run_id is not None:
-            return self.read(run_id, name)
-        return read_text_run(self.spark, self.text_run, name) if self.text_run else None
+        if run_id is None:
+            return read_text_run(self.spark, self.text_run, name) if self.text_run else None
+        return self.value_counts(run_id) if name == VALUES else self.read(run_id, name)
+
+    def value_counts(self, run_id: str) -> DataFrame:
+        """The value counts after a committed run."""
+        rows, versions = self.value_versions(run_id)
+        return rows if versions == 1 else latest_value_counts(rows)
+
+    def value_versions(self, run_id: str) -> tuple[DataFrame, int]:
+        """The last full value counts up to a run with the changes since, one row per key and version, and the number of versions."""
+        found = []
+        for run in reversed([run for run in self.committed_runs() if run <= run_id]):
+            full = _exists(self.spark, f"{self.run_dir(run)}/{VALUES}/_SUCCESS")
+            found.append(f"{self.run_dir(run)}/{VALUES if full else CHANGES}")
+            if full:
+                return self.spark.read.parquet(*found), len(found)
+        rows = self.spark.read.parquet(*found)
+        if not self.text_run:
+            return rows, len(found)
+        return rows.unionByName(read_text_run(self.spark, self.text_run, VALUES)), len(found) + 1
 
     def read(self, run_id: str, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.run_dir(run_id)}/{name}")

@@ -10,6 +10,7 @@ from lakeprofile.jobs.accounts import profile_invariants_accounts
 from lakeprofile.jobs.columns import join_candidates_lake
 from lakeprofile.jobs.runs import in_batches
 from lakeprofile.operators import analysis
+from lakeprofile.operators.replaced import replaced_values
 from lakeprofile.operators.sketch import heavy_values
 
 DAY = dt.datetime(2020, 1, 1)
@@ -87,3 +88,18 @@ def test_batches_split_ties_by_path(spark):
 
 def test_invariants_hold(spark, odd):
     assert all(r.ok and r.rejected_rows > 0 for r in profile_invariants_accounts(spark, odd).collect())
+
+
+def test_replaced_values_ignore_stray_times(spark):
+    # Made-up codes: 200 cells of SMB in 2018, two of them stray; SME from the end of that year; the others don't fit.
+    rows = spark.sql("""
+        SELECT 'SMB' AS code, timestamp_ntz'2018-01-01' + make_dt_interval(cast(id AS int)) AS inserted_at FROM range(198)
+        UNION ALL SELECT 'SMB', timestamp_ntz'2021-05-05' FROM range(2)
+        UNION ALL SELECT 'SME', timestamp_ntz'2018-09-01' + make_dt_interval(cast(5 * id AS int)) FROM range(300)
+        UNION ALL SELECT 'late', timestamp_ntz'2019-06-01' + make_dt_interval(cast(id AS int)) FROM range(900)
+        UNION ALL SELECT 'rare', timestamp_ntz'2018-08-01' FROM range(9)
+        UNION ALL SELECT '', timestamp_ntz'2018-08-01' FROM range(50)
+    """)
+    found = replaced_values(rows, ["code"]).collect()
+    assert [tuple(r)[1:5] + (r.old_cnt, r.new_cnt) for r in found] == [("unicode", "SMB", "unicode", "SME", 200, 300)]
+    assert (found[0].old_end, found[0].new_start) == (dt.datetime(2018, 7, 17), dt.datetime(2018, 9, 16))
