@@ -3,9 +3,10 @@
 A classifier trained on labelled texts gives every document a membership in
 each domain. Rates are the non-negative solution of a least-squares problem:
 the expected tokens of each domain, summed over rate x tokens x membership,
-shall match the targets, with rates near 1 preferred. Each projected gradient
-step is one aggregation over all documents; only one number per domain comes
-back, from which every document's rate follows.
+shall match the targets, with rates near 1 preferred. Each step is one
+aggregation over all documents. It follows the gradient, scaled by the
+curvature so that a few steps do, and projects the rates to those allowed;
+only sums per domain come back, from which every document's rate follows.
 """
 
 from __future__ import annotations
@@ -127,6 +128,8 @@ def fit_rates(members: DataFrame, domains: int, targets: np.ndarray | None = Non
         sums = np.array([x or 0.0 for x in members.agg(*reached, *answer).first()], np.float64)
         return sums[:domains], sums[domains:].reshape(domains, domains)
 
+    if not domains:
+        return F.lit(1.0)
     start = np.full(domains, 0.0 if least < 1 else -1e-3)  # from just above the least rate, every rate is free
     reached, answer = measured(start)
     words = reached.sum() / (1 - start[0])

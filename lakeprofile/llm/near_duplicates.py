@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
 
 from lakeprofile.llm.components import connected_components
-from lakeprofile.llm.tables import run_hashes, saved, word_hashes
+from lakeprofile.llm.tables import in_small_batches, run_hashes, saved, word_hashes
 
 UNIVERSE = 1 << 22
 BANDS, ROWS = 32, 6
@@ -111,7 +111,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Other columns of ``docs`` are not read.
     """
     id_type = docs.schema[id_col].dataType
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     fields = [T.StructField("id", id_type), T.StructField("n_shingles", T.LongType())]
     fields += [T.StructField("digest", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType()))]
     signed = saved(texts.mapInArrow(_signed(shingle_words), T.StructType(fields)), "signatures")

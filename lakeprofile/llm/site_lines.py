@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeprofile.llm.near_duplicates import near_duplicates
 from lakeprofile.llm.tables import saved
@@ -22,6 +23,12 @@ VISIBLE = r"[^ \t-\r]"
 COPY_WORDS, COPY_PERCENT = 2, 80
 
 
+def _hashable(field: T.StructField) -> Column:
+    """The column in a form that can be hashed, which maps can't."""
+    column = F.col(f"`{field.name}`")
+    return column if isinstance(field.dataType, T.AtomicType) else F.to_json(F.struct(column))
+
+
 def distinct_pages(pages: DataFrame, host_col: str, text_col: str) -> DataFrame:
     """Per host (host) the line hashes (lines) of one page of every group of copies and near copies.
 
@@ -29,7 +36,7 @@ def distinct_pages(pages: DataFrame, host_col: str, text_col: str) -> DataFrame:
     """
     # Whole rows are hashed, as pages need not have an id of their own.
     held = pages.where(F.col(host_col).isNotNull()).select(
-        F.xxhash64(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"), F.col(host_col).alias("host"), F.col(text_col).cast("string").alias("text")
+        F.xxhash64(*map(_hashable, pages.schema)).alias("page"), F.col(host_col).alias("host"), F.col(text_col).cast("string").alias("text")
     )
     copies = near_duplicates(held, "page", "text", shingle_words=COPY_WORDS, percent=COPY_PERCENT)
     groups = saved(copies.select("page", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group")).distinct(), "page-groups")
@@ -64,7 +71,7 @@ def without_site_boilerplate(
     just above 0.08. Two pages are the fewest that show a repetition.
 
     Returns the input's columns with the shortened text, and dropped_lines,
-    how many lines went. Lines end at \\\\n; lines without a visible character
+    how many lines went, in place of an input column of that name. Lines end at \\\\n; lines without a visible character
     stay. A line that a page repeats counts once for that page, and all its
     copies go. Copies and near copies of a page on the same host count as one
     page. Pages without a host or a text stay as they are. A page of
@@ -80,6 +87,6 @@ def without_site_boilerplate(
     gone = F.when(F.col("lines of the host").isNotNull(), F.size(lines) - F.size(kept))
     shortened = F.when(F.col("lines of the host").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col(text_col))
     return joined.select(
-        *[shortened.alias(c) if c == text_col else F.col(f"`{c}`") for c in pages.columns],
+        *[shortened.alias(c) if c == text_col else F.col(f"`{c}`") for c in pages.columns if c != "dropped_lines"],
         F.coalesce(F.when(F.col(text_col).isNotNull(), gone), F.lit(0)).cast("long").alias("dropped_lines"),
     )

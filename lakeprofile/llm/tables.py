@@ -29,6 +29,22 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bytes of a batch that goes to a Python worker, which holds a few times as much while it works on it.
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """The same rows, with Spark's batches for Python limited in bytes, unless the session has a limit of its own.
+
+    Batches are limited in rows by default, so that long texts would make them large.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_SETTING, None) is None:
+        conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    return df
+
+
 def hashed_sample(rows: DataFrame, id_col: str, max_rows: int) -> list[Row]:
     """At most ``max_rows`` rows, those whose id hashes lowest, so that each run takes the same ones.
 

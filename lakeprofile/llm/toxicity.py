@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprofile.llm.tables import LABELLED, hashed_sample
+from lakeprofile.llm.tables import LABELLED, hashed_sample, in_small_batches
 
 ASCII_LETTERS = bytes(x if x > 127 or chr(x).isalpha() else 32 for x in range(256))
 #: UTF-8 forms of the Latin-1 signs and of the general and CJK punctuation.
@@ -165,3 +165,15 @@ def toxicity_scores(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id"
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("score", T.DoubleType()), T.StructField("neighbours", T.ArrayType(T.StringType()))])
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     return texts.mapInArrow(scored, schema).withColumnRenamed("id", id_col)
+
+
+def without_toxic_texts(docs: DataFrame, index: ExampleIndex, threshold: float, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text scores below the threshold."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(index), docs.columns.index(text_col)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = (shared.value.score(text.as_py() or "")[0] for text in batch.column(at))
+            yield batch.filter(pa.array([score < threshold for score in scores], pa.bool_()))
+
+    return in_small_batches(docs).mapInArrow(kept, docs.schema)

@@ -51,3 +51,10 @@ def test_small_hosts_lose_their_boilerplate(spark):
     rows = [(i, host, ("Menu\n" if i < menus else "") + " ".join(f"{host}{i}w{n}" for n in range(20))) for host, size, menus in (("a", 10, 3), ("b", 4, 2)) for i in range(size)]
     found = without_site_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string"), "source").collect()
     assert {(r.source, r.doc_id): r.text for r in found} == {(host, i): text.removeprefix("Menu\n") for i, host, text in rows}
+
+
+def test_clashing_and_unhashable_columns(spark):
+    pages = spark.sql("SELECT concat('Menu\\nText of page ', id, ' ', id * 7) AS text, 'a.org' AS source, map('k', id) AS dropped_lines, array(id) AS lines FROM range(20)")
+    found = without_site_boilerplate(pages)
+    assert found.columns == ["text", "source", "lines", "dropped_lines"]
+    assert [tuple(r) for r in found.select("dropped_lines").distinct().collect()] == [(1,)] and found.where("text LIKE 'Menu%'").count() == 0
