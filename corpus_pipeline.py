@@ -20,9 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the labelled examples don't mark as toxic."""
     examples = corpus_table(spark, sf_dir, "documents").select("doc_id", "text").join(corpus_table(spark, sf_dir, "labels").select("doc_id", "toxic"), "doc_id")
     index = toxicity.fit(examples, docs, "doc_id", "text", "toxic", queries.MAX_EXAMPLES)
-    texts = docs.withColumn("row", F.struct(*docs.columns))  # scored with its row, so that no join is needed
-    scored = toxicity.toxicity_scores(texts, index, id_col="row")
-    return scored.where(F.col("score") < queries.THRESHOLD).select("row.*")
+    return toxicity.without_toxic_texts(docs, index, queries.THRESHOLD)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
