@@ -21,8 +21,8 @@ from lakeprofile.operators.cells import rejected_times, valid_rows
 from lakeprofile.operators.merge import merge_period_counts, merge_value_counts
 from lakeprofile.operators.topk import top_value_changes, top_values, with_value_rank
 from lakeprofile.plans.changes import commit_changes
-from lakeprofile.plans.drift import DriftProfile
 from lakeprofile.plans.incremental import RunResult, filter_by_files, profile_first_run, profile_incremental, seed_run
+from lakeprofile.plans.onepass import CountedProfile
 from lakeprofile.plans.profile import profile_table
 from lakeprofile.plans.state import CHANGES, RunStore, new_run_id
 from lakeprofile.session import fresh_dir
@@ -231,7 +231,7 @@ def top_value_changes_movements(spark: SparkSession, root: str) -> DataFrame:
     for (month,) in files.select(DELIVERY).distinct().orderBy(DELIVERY).collect():
         before = store.latest_committed()
         month_parts = (part.filter(F.col(DELIVERY) == month).drop(DELIVERY) for part in parts)
-        run_id = commit_changes(store, DriftProfile(*month_parts), files.filter(F.col(DELIVERY) == month))
+        run_id = commit_changes(store, CountedProfile(*month_parts), files.filter(F.col(DELIVERY) == month))
         found = top_value_changes(store.read(before, "topvalues"), store.read(run_id, "topvalues"), store.read(run_id, CHANGES))
         found.select(F.lit(month).alias(DELIVERY), "*").write.mode("append").parquet(changes)
     schema = f"{DELIVERY} string, col_name string, vtype string, value string, change string, cnt bigint"

@@ -86,6 +86,8 @@ def cell_keys(
         structs.append(
             F.struct(F.lit(name).alias("col_name"), kind.alias("kind"), raw.alias("raw")).alias(f"c{i}")
         )
+    # Unpivoted cells take the type of the first one, whose fields must therefore allow nulls.
+    structs[:1] = [s.cast("struct<col_name: string, kind: string, raw: string>").alias("c0") for s in structs[:1]]
     ids = [F.col(_quote(c)).alias(f"k{i}") for i, c in enumerate(carry)]
     wide = rows.select(*ids, F.col(INSERTED_AT), *structs)
     id_names = [f"k{i}" for i in range(len(carry))] + [INSERTED_AT]

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 
 from lakeprofile.operators.merge import VALUE_KEY, latest_value_counts, merge_period_counts, merge_value_counts
 from lakeprofile.operators.topk import top_values, updated_top_values
-from lakeprofile.plans.drift import DriftProfile
 from lakeprofile.plans.incremental import PERIOD_COLUMNS, VALUE_COLUMNS, processed_paths
+from lakeprofile.plans.onepass import CountedProfile
 from lakeprofile.plans.profile import Profile
 from lakeprofile.plans.state import CHANGES, VALUES, RunStore
 from lakeprofile.session import fresh_dir
@@ -38,7 +38,7 @@ def merged_values(store: RunStore, new: DataFrame, full_after: int = FULL_AFTER)
     return VALUES, (new if stored is None else merge_value_counts(stored, new)).select(VALUE_COLUMNS)
 
 
-def commit_changes(store: RunStore, profile: Profile | DriftProfile, read_files: DataFrame, run_id: str | None = None, full_after: int = FULL_AFTER) -> str:
+def commit_changes(store: RunStore, profile: Profile | CountedProfile, read_files: DataFrame, run_id: str | None = None, full_after: int = FULL_AFTER) -> str:
     """Merge a delivery's profile into the stored state and commit it with ``read_files.path`` in the manifest; returns the run's id."""
     last, run_id = store.latest_committed(), run_id or store.next_run_id()
     if last is not None and run_id <= last:

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeprofile.operators.aggregate import invalid_times, merge_equal_values, period_counts
-from lakeprofile.operators.cells import INSERTED_AT, cell_keys, finish, prepare_times, rejected_times, valid_rows
-from lakeprofile.operators.merge import merge_period_counts
+from lakeprofile.operators.aggregate import merge_equal_values
+from lakeprofile.operators.cells import INSERTED_AT, cell_keys, finish, prepare_times
+from lakeprofile.plans.onepass import CountedProfile, profile_in_one_pass
 from lakeprofile.sources.avro import SchemaGroup
 
 
@@ -54,21 +52,6 @@ def drift_value_counts(
     return merge_equal_values(finish(grouped))
 
 
-@dataclass(frozen=True)
-class DriftProfile:
-    """The results of profiling files that differ in schema."""
-
-    value_counts: DataFrame
-    period_counts: DataFrame
-    invalid_times: DataFrame
-
-
-def profile_groups(groups: Sequence[SchemaGroup], time_col: str, epoch_unit: str | None = None) -> DriftProfile:
+def profile_groups(groups: Sequence[SchemaGroup], time_col: str, epoch_unit: str | None = None) -> CountedProfile:
     """Profile all groups as one table, counting a column only in the files that have it."""
-    periods = [period_counts(valid_rows(g.rows, time_col, epoch_unit), g.rows.columns) for g in groups]
-    rejects = [rejected_times(g.rows, time_col, epoch_unit) for g in groups]
-    return DriftProfile(
-        drift_value_counts(groups, time_col, epoch_unit),
-        reduce(merge_period_counts, periods),
-        invalid_times(reduce(DataFrame.unionByName, rejects)),
-    )
+    return profile_in_one_pass([g.rows for g in groups], time_col, epoch_unit)

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from lakeprofile.operators.merge import merge_period_counts, merge_value_counts
 from lakeprofile.operators.topk import top_values, with_value_rank
-from lakeprofile.plans.drift import DriftProfile
-from lakeprofile.plans.profile import Profile, profile_table
+from lakeprofile.plans.onepass import CountedProfile, profile_in_one_pass
+from lakeprofile.plans.profile import Profile
 from lakeprofile.plans.state import MANIFEST, RunStore
 from lakeprofile.sources.listing import append_manifest, list_files, literal_path
 
@@ -121,10 +121,10 @@ def commit_new_rows(
     store: RunStore, new_rows: DataFrame, read_files: DataFrame, time_col: str, epoch_unit: str | None = None, run_id: str | None = None
 ) -> RunResult:
     """Merge the profile of new rows into the last snapshot and commit it with ``read_files.path`` in its manifest."""
-    return commit_profile(store, profile_table(new_rows, time_col, epoch_unit), read_files, run_id)
+    return commit_profile(store, profile_in_one_pass([new_rows], time_col, epoch_unit), read_files, run_id)
 
 
-def commit_profile(store: RunStore, profile: Profile | DriftProfile, read_files: DataFrame, run_id: str | None = None) -> RunResult:
+def commit_profile(store: RunStore, profile: Profile | CountedProfile, read_files: DataFrame, run_id: str | None = None) -> RunResult:
     """Merge a profile into the last snapshot and commit it with ``read_files.path`` in its manifest."""
     last = store.latest_committed()
     run_id = run_id or store.next_run_id()
