@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -31,29 +33,35 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LONG_PIECE = 128
 PIECES_AT_ONCE = 20_000
 TOKENS_AT_ONCE = 250_000
-#: Chunks of text, and as many single words, whose tokens a worker remembers.
-MAX_KNOWN = 200_000
+#: Chunks of text and single words whose tokens a worker remembers.
+MAX_KNOWN = 500_000
 
+#: A row's place is its word's number and its position in the word, so that one column joins and orders the rows;
+#: the best pair is the least number made of its rank, place and stop.
 CONTRACT = """
-WITH RECURSIVE state(word, step, pos, stop, token) AS (
-    SELECT word, 0, pos, pos + 1, token FROM start
+WITH RECURSIVE state(place, step, stop, token) AS (
+    SELECT place, 0, place + 1, token FROM start
   UNION ALL
     SELECT
-        word, step + 1, pos,
-        CASE WHEN pos = best % 256 THEN best_stop ELSE stop END,
-        CASE WHEN pos = best % 256 THEN best // 256 ELSE token END
+        place, step + 1,
+        CASE WHEN place = best_place THEN best_stop ELSE stop END,
+        CASE WHEN place = best_place THEN merged ELSE token END
     FROM state JOIN (
-        SELECT a.word, min(merged * 256 + a.pos) AS best, arg_min(b.stop, merged * 256 + a.pos) AS best_stop
-        FROM state a
-        JOIN state b ON a.word * 256 + a.stop = b.word * 256 + b.pos
-        JOIN {merges} ON a.token * 4294967296 + b.token = pair
-        GROUP BY a.word
-    ) USING (word)
-    WHERE pos <= best % 256 OR pos >= best_stop
+        SELECT word, best // 65536 AS merged, word * 256 + best // 256 % 256 AS best_place, word * 256 + best % 256 AS best_stop
+        FROM (
+            SELECT a.place // 256 AS word, min(merged * 65536 + a.place % 256 * 256 + b.stop - a.place // 256 * 256) AS best
+            FROM state a
+            JOIN state b ON a.stop = b.place
+            JOIN {merges} ON a.token * 4294967296 + b.token = pair
+            GROUP BY a.place // 256
+        )
+    ) ON place // 256 = word
+    WHERE place <= best_place OR place >= best_stop
 )
-SELECT word, list(token ORDER BY pos) AS tokens
-FROM (SELECT word, max(step) AS step FROM state GROUP BY word) JOIN state USING (word, step)
-GROUP BY word ORDER BY word
+SELECT state.place // 256 AS word, token
+FROM state JOIN (SELECT place // 256 AS word, max(step) AS step FROM state GROUP BY ALL) AS ended
+ON state.place // 256 = ended.word AND state.step = ended.step
+ORDER BY place
 """
 
 DECODE = """
@@ -79,7 +87,6 @@ class BytePairs:
         self.ranks = ranks
         self.split = regex.compile(SPLIT)
         self.known: dict[str, bytes] = {}
-        self.words: dict[bytes, bytes] = {}
         self.byte_ids = np.array([ranks[bytes([x])] for x in range(256)], np.int64)
         self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "300MB"})
         self._table("vocabulary", {"digits": [[t.hex() for t in sorted(ranks, key=ranks.get)]]})
@@ -103,39 +110,52 @@ class BytePairs:
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
-    def _contracted(self, pieces: list[bytes]) -> list[list[int]]:
-        """Token ids of words that are no single token, by the recursive query."""
+    def _contracted(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed token ids of words that are no single token, by the recursive query."""
         raw = np.frombuffer(b"".join(pieces), np.uint8)
         sizes = np.array([len(x) for x in pieces])
         word = np.repeat(np.arange(len(pieces)), sizes)
         pos = np.arange(len(raw)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        self.db.register("start", pa.table({"word": word, "pos": pos, "token": self.byte_ids[raw]}))
-        tokens = [x for _, x in self.db.execute(CONTRACT.format(merges=self._merges)).fetchall()]
+        self.db.register("start", pa.table({"place": word * 256 + pos, "token": self.byte_ids[raw]}))
+        found = self.db.execute(CONTRACT.format(merges=self._merges)).fetchnumpy()
         self.db.unregister("start")
-        return tokens
+        tokens = found["token"].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(np.bincount(found["word"], minlength=len(pieces)))).tolist()
+        return [tokens[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+    def _learn_words(self, words: set[str]) -> None:
+        """Encode single matches of the split pattern."""
+        left, raws = [], []
+        for word in words:
+            raw = word.encode("utf-8", "replace")
+            if raw in self.ranks:
+                self.known[word] = self.ranks[raw].to_bytes(4, sys.byteorder)
+            elif len(raw) > LONG_PIECE:
+                self.known[word] = np.array(self.whole.encode_ordinary(word), np.int32).tobytes()
+            else:
+                left.append(word)
+                raws.append(raw)
+        for start in range(0, len(left), PIECES_AT_ONCE):
+            end = start + PIECES_AT_ONCE
+            self.known.update(zip(left[start:end], self._contracted(raws[start:end]), strict=True))
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode those of the chunks that are not known yet; forget the others when there are too many."""
-        new = chunks - self.known.keys()
+        new = chunks.difference(self.known)
         if len(self.known) + len(new) > MAX_KNOWN:
             self.known, new = {}, chunks
-        parts = {chunk: [x.encode("utf-8", "replace") for x in self.split.findall(chunk)] for chunk in new}
-        pieces = {x for some in parts.values() for x in some}
-        if len(self.words) + len(pieces) > 2 * MAX_KNOWN:
-            self.words = {}
-        left = sorted(x for x in pieces - self.words.keys() if x not in self.ranks and len(x) <= LONG_PIECE)
-        for start in range(0, len(left), PIECES_AT_ONCE):
-            some = left[start : start + PIECES_AT_ONCE]
-            self.words.update(zip(some, map(_packed, self._contracted(some)), strict=True))
-        for x in pieces - self.words.keys():
-            self.words[x] = _packed([self.ranks[x]] if x in self.ranks else self.whole.encode_ordinary(x.decode("utf-8")))
+        # A blank and ASCII letters are one match; so is every match when it stands alone.
+        words = {x for x in new if x[:1] == " " and x.isascii() and x[1:].isalpha()}
+        parts = {x: self.split.findall(x) for x in new - words}
+        words.update(x for some in parts.values() for x in some)
+        self._learn_words(words.difference(self.known))
         for chunk, some in parts.items():
-            self.known[chunk] = b"".join([self.words[x] for x in some])
+            self.known[chunk] = b"".join([self.known[x] for x in some])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of whole texts, each distinct chunk of them encoded once."""
         chunked = [_chunks(text) for text in texts]
-        self._learn({chunk for chunks in chunked for chunk in chunks})
+        self._learn(set(chain.from_iterable(chunked)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.int32) for chunks in chunked]
 
     def decode(self, texts: list[np.ndarray]) -> list[bytes]:
@@ -146,16 +166,11 @@ class BytePairs:
         return [raw or b"" for _, raw in rows]
 
 
-def _packed(tokens: list[int]) -> bytes:
-    return np.array(tokens, np.int32).tobytes()
-
-
 def _chunks(text: str) -> list[str]:
     """The text cut before every blank that a visible character follows; no match of the split pattern reaches over these places."""
-    if regex.search(r" \s", text):
+    if "\0" in text or regex.search(r" \s", text):
         return regex.split(r"(?= \S)", text)
-    first, *rest = text.split(" ")
-    return [first, *(" " + x for x in rest)]
+    return text.replace(" ", "\0 ").split("\0")
 
 
 _loaded: dict[str, BytePairs] = {}

@@ -13,7 +13,7 @@ def test_equal_to_tiktoken():
     chance = random.Random(1)
     signs = " \t\n\r\x0b\x1c\x85 　'abcdestTHE1²½é漢ß#$_-😀İ́"
     texts = ["".join(chance.choices(signs, k=chance.randrange(60))) for _ in range(5000)]
-    texts += ["", "a" * 50_000, "unbelievably " * 500, "".join(chance.choices("abcdefghij", k=3000)), "<|endoftext|>"]
+    texts += ["", "a" * 50_000, "unbelievably " * 500, "".join(chance.choices("abcdefghij", k=3000)), "<|endoftext|>", "a\0b c \0 d"]
     coder = byte_pairs.BytePairs(ranks)
     tokens = coder.encode(texts)
     assert [x.tolist() for x in tokens] == [known.encode_ordinary(x) for x in texts]
