@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from lakeprofile.plans.changes import merged_values
 from lakeprofile.plans.incremental import profile_incremental, profile_new_files
 from lakeprofile.plans.lake import profile_lake_folder
+from lakeprofile.plans.profile import profile_table
 from lakeprofile.plans.runlog import lake_log, run_log
 from lakeprofile.plans.state import RunStore
 from lakeprofile.sources.avro import AVRO_FORMAT
@@ -86,3 +88,22 @@ def test_a_file_in_several_stream_batches_counts_whole(spark, tmp_path):
         run_file_stream(stream, profiler, str(tmp_path / "checkpoint"))
         assert values(profiler.value_counts(), "code") == {"a": 6}
     assert profiler.store.last("manifest").count() == 1
+
+
+def test_stream_batches_are_merged_four_at_a_time(spark, tmp_path):
+    store = RunStore(spark, str(tmp_path), "crm", "accounts")
+    profiler, expected = StreamProfiler(store, "at"), {}
+    for i in range(6):
+        profiler(spark.createDataFrame([("a", "2020-01-01", f"{i}.avro"), (f"b{i}", "2020-01-01", f"{i}.avro")], ROWS), i)
+        expected |= {"a": i + 1, f"b{i}": 1}
+        assert values(store.value_counts(store.runs()[-1]), "code") == expected
+    written = [values(store.read(run, "addedcounts"), "code") for run in store.runs()[1:]]
+    own = [{"a": 1, f"b{i}": 1} for i in range(6)]
+    assert written == [*own[1:4], {"a": 4, "b1": 1, "b2": 1, "b3": 1, "b4": 1}, own[5]]
+
+    # A run that writes changed counts goes on from there.
+    run_id, new = "9", profile_table(spark.createDataFrame([("a", "2020-01-01", "6.avro")], ROWS), "at").value_counts
+    name, changed = merged_values(store, new)
+    store.write_results(run_id, {name: changed})
+    store.commit(run_id, store.last("manifest"))
+    assert name == "changedcounts" and values(store.last("valuecounts"), "code") == expected | {"a": 7}
