@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeprofile.functions.render import MISSING_TYPES
 from lakeprofile.functions.timeparse import period_of
+from lakeprofile.session import fresh_dir
 
 
 def _filled(vtype: Column | None = None) -> Column:
@@ -93,11 +94,16 @@ def obsolete_values(
 
     Missing values and values seen fewer than ``min_cnt`` times are ignored.
     A column is live when one of its remaining values was seen within the
-    last ``idle_days`` before ``as_of``.
+    last ``idle_days`` before ``as_of``. The remaining values are written
+    below the session's checkpoint folder, as they are read twice and the
+    counts behind them are costly.
     """
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
     cutoff = F.timestamp_add("DAY", F.lit(-idle_days), as_of_ts)
-    kept = value_counts.filter(_filled() & (F.col("cnt") >= min_cnt))
+    spark, target = value_counts.sparkSession, fresh_dir(value_counts.sparkSession, "frequent-values")
+    kept = value_counts.filter((F.col("cnt") >= min_cnt) & _filled())
+    kept.write.parquet(target)
+    kept = spark.read.schema(kept.schema).parquet(target)
     live = (
         kept.filter(F.col("last_seen").between(cutoff, as_of_ts)).select("col_name").distinct()
     )

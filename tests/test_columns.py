@@ -103,3 +103,11 @@ def test_replaced_values_ignore_stray_times(spark):
     found = replaced_values(rows, ["code"]).collect()
     assert [tuple(r)[1:5] + (r.old_cnt, r.new_cnt) for r in found] == [("unicode", "SMB", "unicode", "SME", 200, 300)]
     assert (found[0].old_end, found[0].new_start) == (dt.datetime(2018, 7, 17), dt.datetime(2018, 9, 16))
+
+
+def test_obsolete_values_count_the_rows_once(spark):
+    seen = "CASE WHEN id < 2 THEN TIMESTAMP_NTZ'2024-12-01 00:00:00' ELSE TIMESTAMP_NTZ'2020-01-01 00:00:00' END"
+    counts = spark.range(4).selectExpr("'code' AS col_name", "'unicode' AS vtype", "concat('c', id) AS value", "10 * id AS cnt", f"{seen} AS first_seen", f"{seen} AS last_seen")
+    found = analysis.obsolete_values(counts, "2025-01-01 00:00:00")
+    assert {(r.value, r.idle_days) for r in found.collect()} == {("c2", 1827), ("c3", 1827)}
+    assert "Range" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprofile.functions.render import cell_key, finish_frame
+from lakeprofile.functions.timeparse import parse_text_time
 
 
 def _java_layout(digits: str, exp10: int) -> str:
@@ -141,3 +143,9 @@ def test_nested_binary_and_other_native_cells(spark):
         ("amount", "Decimal", "-2.00"),
         ("amount", "null", "None"),
     }
+
+
+def test_parts_of_a_time_text_are_computed_once(spark):
+    times = spark.createDataFrame([("2020-01-02T03:04:05.5+02:00",)], "at string").select(parse_text_time(F.col("at")).alias("t"))
+    plan = times._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") <= 5 and times.first().t == dt.datetime(2020, 1, 2, 1, 4, 5, 500000)
