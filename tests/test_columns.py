@@ -10,7 +10,7 @@ from lakeprofile.jobs.accounts import profile_invariants_accounts
 from lakeprofile.jobs.columns import join_candidates_lake
 from lakeprofile.jobs.runs import in_batches
 from lakeprofile.operators import analysis
-from lakeprofile.operators.replaced import replaced_values
+from lakeprofile.operators.replaced import large_buckets, replaced_values
 from lakeprofile.operators.sketch import heavy_values
 
 DAY = dt.datetime(2020, 1, 1)
@@ -105,6 +105,13 @@ def test_replaced_values_ignore_stray_times(spark):
     assert (found[0].old_end, found[0].new_start) == (dt.datetime(2018, 7, 17), dt.datetime(2018, 9, 16))
 
 
+def test_only_columns_with_codes_are_looked_at_again(spark):
+    rows = spark.range(3000).selectExpr("id", "concat('n', id) AS name", "if(id % 3 = 0, NULL, concat('k', id % 3)) AS code", "timestamp_ntz'2020-01-01' AS inserted_at")
+    found = large_buckets(rows, ["id", "name", "code"])
+    assert found.keys() == {"code"} and found["code"][0] == 2000 and len(found["code"][1]) == 2
+    assert replaced_values(rows, ["id", "name"]).collect() == []
+
+
 def test_obsolete_values_count_the_rows_once(spark):
     seen = "CASE WHEN id < 2 THEN TIMESTAMP_NTZ'2024-12-01 00:00:00' ELSE TIMESTAMP_NTZ'2020-01-01 00:00:00' END"
     counts = spark.range(4).selectExpr("'code' AS col_name", "'unicode' AS vtype", "concat('c', id) AS value", "10 * id AS cnt", f"{seen} AS first_seen", f"{seen} AS last_seen")
