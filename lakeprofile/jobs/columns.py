@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +11,28 @@ from pyspark.sql import types as T
 
 from lakeprofile.jobs.tables import RAW_TABLES, read_table
 from lakeprofile.operators import analysis
+from lakeprofile.operators.aggregate import value_counts
 from lakeprofile.operators.cells import valid_rows
 from lakeprofile.operators.replaced import replaced_values
 from lakeprofile.plans.profile import profile_table
 
 
-def _of_all_tables(spark: SparkSession, root: str, report: Callable[[DataFrame], DataFrame], text_only: bool = False) -> DataFrame:
-    """The report over the value counts of every raw table, or of its text columns, tagged with the table."""
+def _of_all_tables(
+    spark: SparkSession, root: str, report: Callable[[DataFrame], DataFrame], text_only: bool = False, without: Sequence[str] = ()
+) -> DataFrame:
+    """The report over the value counts of every raw table, or of its text columns, tagged with the table.
+
+    Where ``without`` names the missing cells that the report leaves out, it
+    gets counts without types, so that no text is classified.
+    """
     parts = []
     for t in RAW_TABLES:
         rows = read_table(spark, root, t.data_table)
         columns = [f.name for f in rows.schema if not text_only or isinstance(f.dataType, T.StringType)]
-        counts = profile_table(rows, t.time_col, t.epoch_unit, columns=columns).value_counts
+        if without:
+            counts = value_counts(valid_rows(rows, t.time_col, t.epoch_unit), columns, without=without).drop("vtype")
+        else:
+            counts = profile_table(rows, t.time_col, t.epoch_unit, columns=columns).value_counts
         parts.append(report(counts).select(F.lit(t.data_table).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -39,7 +49,7 @@ def column_length_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def value_pattern_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per text column, how often each shape of values occurs and since when."""
-    return _of_all_tables(spark, root, analysis.value_patterns, text_only=True)
+    return _of_all_tables(spark, root, analysis.value_patterns, text_only=True, without=["null"])
 
 
 def join_candidates_lake(spark: SparkSession, root: str) -> DataFrame:

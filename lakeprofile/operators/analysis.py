@@ -22,6 +22,11 @@ def _filled(vtype: Column | None = None) -> Column:
     return ~(vtype if vtype is not None else F.col("vtype")).isin(*MISSING_TYPES)
 
 
+def _without(value_counts: DataFrame, *types: str) -> DataFrame:
+    """The counts without those of missing cells; counts without a column ``vtype`` hold none."""
+    return value_counts.filter(~F.col("vtype").isin(*types)) if "vtype" in value_counts.columns else value_counts
+
+
 def type_mix(value_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per (column, type): cells, distinct values and the share of the column's cells."""
     per_type = value_counts.groupBy(*by, "col_name", "vtype").agg(
@@ -195,11 +200,11 @@ def value_patterns(value_counts: DataFrame) -> DataFrame:
     """Per column and shape of its values: cells, distinct values and when the shape was first and last inserted.
 
     A shape is the value with its digits turned into 9 and its letters, of any
-    script, into A. Null cells are left out.
+    script, into A. Null cells are left out. ``value_counts`` needs no ``vtype`` if it holds none.
     """
     shape = F.regexp_replace(F.regexp_replace("value", r"[0-9]", "9"), r"\p{L}", "A")
     return (
-        value_counts.filter(F.col("vtype") != "null")
+        _without(value_counts, "null")
         .groupBy("col_name", shape.alias("pattern"))
         .agg(
             F.sum("cnt").cast("long").alias("cnt"),
@@ -302,13 +307,14 @@ def normalize_imported(value_counts: DataFrame, by: Sequence[str] = ()) -> DataF
 def join_candidates(value_counts: DataFrame) -> DataFrame:
     """Ordered pairs of columns that share values, with the share of the first column's values that the other holds.
 
-    ``value_counts`` has the column ``table_name`` besides the usual ones.
+    ``value_counts`` has the column ``table_name`` besides the usual ones, and
+    needs no ``vtype`` if it holds no missing cells.
     Values compare as exact text, whatever their type; missing cells are left
     out. Each distinct value gathers the columns that hold it, whose number
     the schemas bound.
     """
     column = F.struct("table_name", "col_name")
-    held = value_counts.filter(_filled()).groupBy("value").agg(F.collect_set(column).alias("columns"))
+    held = _without(value_counts, *MISSING_TYPES).groupBy("value").agg(F.collect_set(column).alias("columns"))
     # Values that the same columns hold are counted together before any pair is formed.
     groups = held.groupBy(F.array_sort("columns").alias("columns")).agg(F.count(F.lit(1)).alias("n"))
     pairs = groups.select("n", "columns", F.explode("columns").alias("x")).select("n", "x", F.explode("columns").alias("y"))

@@ -10,6 +10,7 @@ from lakeprofile.jobs.accounts import profile_invariants_accounts
 from lakeprofile.jobs.columns import join_candidates_lake
 from lakeprofile.jobs.runs import in_batches
 from lakeprofile.operators import analysis
+from lakeprofile.operators.aggregate import value_counts
 from lakeprofile.operators.replaced import large_buckets, replaced_values
 from lakeprofile.operators.sketch import heavy_values
 
@@ -112,6 +113,17 @@ def test_only_columns_with_codes_are_looked_at_again(spark):
     assert replaced_values(rows, ["id", "name"]).collect() == []
 
 
+def test_types_are_told_after_counting(spark):
+    rows = spark.range(6).selectExpr("CASE WHEN id < 2 THEN 'a' WHEN id < 4 THEN '' WHEN id = 4 THEN '7' END AS code", "timestamp_ntz'2020-01-01' AS inserted_at")
+    filled = value_counts(rows).filter("vtype NOT IN ('null', 'empty')")
+    below = filled._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [", 1)[1].split("\n", 1)[1]
+    assert "RLIKE" not in below
+    assert {tuple(r)[1:4] for r in filled.collect()} == {("unicode", "a", 2), ("int", "7", 1)}
+    known = value_counts(rows, without=["null", "empty"]).drop("vtype")
+    assert {(r.value, r.cnt) for r in known.collect()} == {("a", 2), ("7", 1)}
+    assert "RLIKE" not in known._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_obsolete_values_count_the_rows_once(spark):
     seen = "CASE WHEN id < 2 THEN TIMESTAMP_NTZ'2024-12-01 00:00:00' ELSE TIMESTAMP_NTZ'2020-01-01 00:00:00' END"
     counts = spark.range(4).selectExpr("'code' AS col_name", "'unicode' AS vtype", "concat('c', id) AS value", "10 * id AS cnt", f"{seen} AS first_seen", f"{seen} AS last_seen")
