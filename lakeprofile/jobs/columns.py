@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeprofile.functions.render import MISSING_TYPES
 from lakeprofile.jobs.tables import RAW_TABLES, read_table
 from lakeprofile.operators import analysis
 from lakeprofile.operators.aggregate import value_counts
@@ -54,7 +55,7 @@ def value_pattern_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def join_candidates_lake(spark: SparkSession, root: str) -> DataFrame:
     """Columns of all raw tables that share values, to learn how tables of different systems could be joined."""
-    return analysis.join_candidates(_of_all_tables(spark, root, lambda counts: counts))
+    return analysis.join_candidates(_of_all_tables(spark, root, lambda counts: counts, without=MISSING_TYPES))
 
 
 def replaced_values_lake(spark: SparkSession, root: str) -> DataFrame:
