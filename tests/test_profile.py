@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeprofile import merge_period_counts, merge_value_counts, profile_table, top_values
 from lakeprofile.functions.timeparse import parse_text_time
+from lakeprofile.operators.aggregate import value_counts
 from lakeprofile.jobs.tables import ACCOUNTS, EMPLOYEES, MOVEMENTS, read_table
 from lakeprofile.plans.incremental import profile_incremental
 from lakeprofile.plans.state import RunStore
@@ -111,3 +112,12 @@ def test_profile_plan_stays_in_the_jvm_and_limits_before_the_shuffle(spark, smal
     plan = top_values(profile_table(rows, MOVEMENTS.time_col).value_counts)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_wide_tables_are_counted_a_few_columns_at_a_time(spark):
+    names = [f"c{i}" for i in range(9)]
+    rows = spark.range(10).selectExpr(*[f"id % {i + 1} AS {name}" for i, name in enumerate(names)], "timestamp_ntz'2020-01-01' AS inserted_at")
+    counts = value_counts(rows)
+    widths = [line.count("struct(col_name") for line in counts._jdf.queryExecution().analyzed().toString().splitlines() if "struct(col_name" in line]
+    assert len(widths) == 3 and max(widths) <= 4
+    assert {(r.col_name, r.value): r.cnt for r in counts.collect()} == {(n, str(v)): len(range(v, 10, i + 1)) for i, n in enumerate(names) for v in range(i + 1)}
