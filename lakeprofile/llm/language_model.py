@@ -4,7 +4,7 @@ Documents are dealt into blocks. Every block sends the n-grams that it holds,
 once each with their count, to the partition of their hash; there the count
 table of the corpus forms, and every block gets back the counts of its own
 n-grams, in the order in which it sent them. A frequent n-gram thus weighs one entry per block, however often it
-occurs, and no partition or block grows with a key's frequency.
+occurs, and no partition or block grows with a key's frequency. N-grams and counts travel as compressed differences.
 
 A document's own occurrences are taken off the counts before it is scored, so
 a text is judged by the rest of the corpus.
@@ -12,19 +12,52 @@ a text is judged by the rest of the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprofile.llm.tables import run_hashes, saved, word_hashes
+from lakeprofile.llm.tables import in_small_batches, run_hashes, saved, word_hashes
 
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
+#: Blocks for each hash partition, which then holds about as many n-grams as so many blocks.
+BLOCKS_PER_PART = 2
 SENT_ROWS = "part int, block long, grams binary, counts binary"
 COUNT_ROWS = "part int, block long, counts binary"
 
 
+def _packed(numbers: bytes, kind: type, ascending: bool) -> bytes:
+    """Numbers in less space: of ascending ones the differences, byte by byte from all of them, so that the zeros of small ones lie together."""
+    found = np.frombuffer(numbers, kind)
+    found = np.diff(found, prepend=kind(0)) if ascending else found
+    planes = np.ascontiguousarray(found.view(np.uint8).reshape(len(found), -1).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, kind: type, ascending: bool) -> bytes:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+    found = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    return (np.cumsum(found, dtype=kind) if ascending else found).tobytes()
+
+
+def _with(table: pa.Table, name: str, change: Callable[[bytes, type, bool], bytes], kind: type, ascending: bool = False) -> pa.Table:
+    values = pa.array([change(x, kind, ascending) for x in table.column(name).to_pylist()], pa.binary())
+    return table.set_column(table.column_names.index(name), name, values)
+
+
+def _sent(contributed: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """What a block contributes, packed for its way."""
+    return lambda block: _with(_with(contributed(block), "grams", _packed, np.uint64, True), "counts", _packed, np.uint32)
+
+
+def _answered(part: pa.Table) -> pa.Table:
+    """The corpus counts of a hash partition for packed contributions, packed themselves."""
+    return _with(_counted(_with(_with(part, "grams", _unpacked, np.uint64, True), "counts", _unpacked, np.uint32)), "counts", _packed, np.int64)
+
+
 def _block_grams(texts: list[bytes | None], order: int) -> list[np.ndarray]:
     """For each text its n-gram hashes of orders 1 to ``order``, one after the other."""
     found = []
@@ -84,7 +117,7 @@ def _scored(order: int, corpus_words: int, backoff: float):
     def scored(block: pa.Table, counted: pa.Table) -> pa.Table:
         grams = _block_grams(block.column("text").cast(pa.binary()).to_pylist(), order)
         keys = np.unique(np.concatenate(grams)) if grams else np.zeros(0, np.uint64)
-        by_part = counted.sort_by("part").column("counts").to_pylist()
+        by_part = _with(counted.sort_by("part"), "counts", _unpacked, np.int64).column("counts").to_pylist()
         totals = np.concatenate([np.frombuffer(x, np.int64) for x in by_part]) if by_part else np.zeros(0, np.int64)
         words = [len((text or b"").split()) for text in block.column("text").cast(pa.binary()).to_pylist()]
         sums = [backoff_scores(g, n, order, keys, totals, corpus_words, backoff) if n else None for g, n in zip(grams, words, strict=True)]
@@ -101,15 +134,16 @@ def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str
     have no score. Words are lower-cased in A-Z and split at ASCII white
     space. Each repeated row is a document of its own.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     n_words = F.size(F.array_remove(F.split(F.col("text"), "[ \t-\r]+"), ""))
     size = texts.agg(F.sum(F.length("text")).alias("chars"), F.sum(F.when(F.col("text").isNotNull(), n_words)).alias("words")).first()
     blocks = max(1, -(-(size.chars or 0) // BLOCK_CHARS))
-    parts = max(blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(-(-blocks // BLOCKS_PER_PART), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
 
-    contributed = dealt.groupBy("block").applyInArrow(_contributed(order, parts), SENT_ROWS)
-    counted = saved(contributed.groupBy("part").applyInArrow(_counted, COUNT_ROWS), "gram-counts")
+    # One query counts and scores, so that the texts are dealt and shuffled once.
+    contributed = dealt.groupBy("block").applyInArrow(_sent(_contributed(order, parts)), SENT_ROWS)
+    counted = contributed.groupBy("part").applyInArrow(_answered, COUNT_ROWS)
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("n_words", T.LongType()), T.StructField("log_score", T.DoubleType())])
-    scored = dealt.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(_scored(order, size.words or 0, backoff), schema)
+    scored = saved(dealt.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(_scored(order, size.words or 0, backoff), schema), "scores")
     return scored.select(F.col("id").alias(id_col), "n_words", "log_score", (F.col("log_score") / F.col("n_words")).alias("mean_log_score"))

@@ -62,3 +62,14 @@ def test_word_order_beyond_pairs_counts(spark, tmp_path):
     found = {r.doc_id: r.log_score for r in queries.language_model_scores(spark, str(tmp_path)).collect()}
     assert found == {i: pytest.approx(x) for i, x in enumerate(plain_scores(texts, 3))}
     assert found[4] != pytest.approx(plain_scores(texts, 2)[4])
+
+
+def test_runs_of_words_travel_in_less_space():
+    """A million n-grams and their counts, of 12 bytes each as they are, take less than 6."""
+    random = np.random.default_rng(1)
+    grams = np.unique(random.integers(0, 2**64, 1_000_000, np.uint64))
+    counts = np.where(random.random(len(grams)) < 0.01, 70_000, 1).astype(np.uint32)
+    packed = [language_model._packed(grams.tobytes(), np.uint64, True), language_model._packed(counts.tobytes(), np.uint32, False)]
+    assert sum(map(len, packed)) < 6 * len(grams)
+    assert language_model._unpacked(packed[0], np.uint64, True) == grams.tobytes()
+    assert language_model._unpacked(packed[1], np.uint32, False) == counts.tobytes()
