@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
 
 from lakeprofile.llm.components import connected_components
-from lakeprofile.llm.tables import in_small_batches, run_hashes, saved, word_hashes
+from lakeprofile.llm.tables import in_small_batches, parted_by_keys, run_hashes, saved, word_hashes
 
 UNIVERSE = 1 << 22
 BANDS, ROWS = 32, 6
@@ -122,9 +122,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "distinct-sets",
     )
     buckets = _shared_buckets(distinct)
-    wanted = buckets.select(F.col("node").alias("id")).distinct()
+    wanted = saved(buckets.select(F.col("node").alias("id")).distinct(), "wanted")
+    compared, _ = parted_by_keys(texts, "id", wanted)
     set_schema = T.StructType([T.StructField("id", id_type), T.StructField("shingles", T.ArrayType(T.LongType()))])
-    sets = saved(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(shingle_words), set_schema), "shingle-sets")
+    sets = saved(compared.join(wanted, "id", "left_semi").mapInArrow(_sets(shingle_words), set_schema), "shingle-sets")
 
     labels = saved(buckets.groupBy("node").agg(F.count("*").alias("shared")).withColumn("component", F.col("node")), "labels")
     before, last = None, False
@@ -160,8 +161,12 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     Repeated rows of one id are reduced to one; rows without an id all stay.
     """
-    kept = near_duplicates(docs, id_col, text_col, **options).where("kept").select(id_col).distinct()
-    return docs.join(saved(kept, "kept"), id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns).union(docs.where(F.col(id_col).isNull()))
+    judged = near_duplicates(docs, id_col, text_col, **options).where(F.col(id_col).isNotNull())
+    changed = judged.groupBy(id_col).agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept")).where("rows > 1 or not kept")
+    changed = saved(changed, "changed")
+    touched, untouched = parted_by_keys(docs, id_col, changed.select(id_col))
+    rest = touched.join(changed.where("not kept"), id_col, "left_anti").dropDuplicates([id_col])
+    return untouched.union(rest.select(docs.columns))
 
 
 def _shared_buckets(distinct: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lakeprofile.llm import near_duplicates as near_duplicates_module
+from lakeprofile.llm import near_duplicates as near_duplicates_module, tables
 from lakeprofile.llm.components import connected_components
 from lakeprofile.llm.near_duplicates import near_duplicates, without_near_duplicates
 
@@ -92,3 +92,20 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(3, 3), (5, 4)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {i: 10 for i in range(10, 61)} | {3: 3, 4: 4, 5: 4}
+
+
+def test_documents_without_copies_stay_where_they_are(spark):
+    """Only documents that may be left out are shuffled with their texts; these invented texts have nothing in common."""
+    docs = spark.range(0, 40, 1, 4).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 30), x -> concat('w', id, 'x', x))) AS text")
+    places = [{r.doc_id: r.place for r in df.withColumn("place", F.spark_partition_id()).collect()} for df in (docs, without_near_duplicates(docs))]
+    assert places[0] == places[1]
+
+
+def test_parts_by_keys(spark, monkeypatch):
+    rows = spark.sql("SELECT id AS doc_id, 'a' AS map FROM range(-500, 500) UNION ALL SELECT null, 'b'")
+    keys = spark.sql("SELECT id * 50 AS doc_id FROM range(-5, 5)")
+    for bits in (1 << 15, 0):
+        monkeypatch.setattr(tables, "BITS_PER_KEY", bits)
+        touched, untouched = ([r.doc_id for r in part.collect()] for part in tables.parted_by_keys(rows, "doc_id", keys))
+        assert sorted(x for x in touched + untouched if x is not None) == list(range(-500, 500))
+        assert {i * 50 for i in range(-5, 5)} <= set(touched) and len(touched) < 20 and None in untouched
