@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprofile.llm import byte_pairs, mixing, near_duplicates, queries, site_lines, toxicity
-from lakeprofile.llm.tables import corpus_table, saved
+from lakeprofile.llm.tables import corpus_table, parted_by_keys, saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +37,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents, each at least once, with those of rarer languages repeated towards balanced weights."""
     rates = mixing.document_rates(docs, queries.domain_model(docs), least=1.0)
-    rates = saved(rates.select("doc_id", "copies").dropna().dropDuplicates(["doc_id"]), "copies")
-    copied = docs.join(rates, "doc_id", "left").withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.coalesce("copies", F.lit(1)))))
-    return copied.select(docs.columns)
+    rates = saved(rates.select("doc_id", "copies").dropna().dropDuplicates(["doc_id"]).where("copies != 1"), "copies")
+    repeated, single = parted_by_keys(docs, "doc_id", rates.select("doc_id"))
+    copied = repeated.join(rates, "doc_id", "left").withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.coalesce("copies", F.lit(1)))))
+    return single.union(copied.select(docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
