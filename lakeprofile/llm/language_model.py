@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 
 from lakeprofile.llm.tables import in_small_batches, run_hashes, saved, word_hashes
 
-BLOCK_CHARS = 8_000_000
-#: Blocks for each hash partition, which then holds about as many n-grams as so many blocks.
-BLOCKS_PER_PART = 2
+BLOCK_CHARS = 16_000_000
+#: Hash partitions for each block: counting an n-gram takes more memory than finding it.
+PARTS_PER_BLOCK = 2
 SENT_ROWS = "part int, block long, grams binary, counts binary"
 COUNT_ROWS = "part int, block long, counts binary"
 
@@ -58,20 +58,30 @@ def _answered(part: pa.Table) -> pa.Table:
     return _with(_counted(_with(_with(part, "grams", _unpacked, np.uint64, True), "counts", _unpacked, np.uint32)), "counts", _packed, np.int64)
 
 
-def _block_grams(texts: list[bytes | None], order: int) -> list[np.ndarray]:
-    """For each text its n-gram hashes of orders 1 to ``order``, one after the other."""
-    found = []
-    for text in texts:
-        words = word_hashes(text or b"")
-        found.append(np.concatenate([run_hashes(words, n) for n in range(1, order + 1)]))
-    return found
+def _block_words(block: pa.Table) -> list[np.ndarray]:
+    """For each text of a block the hashes of its words."""
+    return [word_hashes(text.as_py() or b"") for text in block.column("text").cast(pa.binary())]
+
+
+def _grams(words: np.ndarray, order: int) -> np.ndarray:
+    """N-gram hashes of orders 1 to ``order``, one after the other."""
+    return np.concatenate([run_hashes(words, n) for n in range(1, order + 1)])
+
+
+def _distinct_grams(texts: list[np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of all texts in ascending order, and their counts; sorted in place, as blocks are large."""
+    grams = np.concatenate([run_hashes(words, n) for words in texts for n in range(1, order + 1)])
+    grams.sort()
+    first = np.ones(len(grams), bool)
+    np.not_equal(grams[1:], grams[:-1], out=first[1:])
+    starts = np.flatnonzero(first)
+    return grams[starts], np.diff(starts, append=len(grams))
 
 
 def _contributed(order: int, parts: int):
     def contributed(block: pa.Table) -> pa.Table:
         """The block's distinct n-grams and their counts, one row per hash partition."""
-        grams = _block_grams(block.column("text").cast(pa.binary()).to_pylist(), order)
-        keys, counts = np.unique(np.concatenate(grams), return_counts=True)
+        keys, counts = _distinct_grams(_block_words(block), order)
         ends = np.searchsorted(keys, np.arange(parts + 1, dtype=np.float64) * (2.0**64 / parts))
         name = block.column("block")[0].as_py()
         rows = [(p, a, b) for p, (a, b) in enumerate(zip(ends, [*ends[1:-1], len(keys)], strict=False)) if a < b]
@@ -115,13 +125,12 @@ def backoff_scores(grams: np.ndarray, n_words: int, order: int, keys: np.ndarray
 
 def _scored(order: int, corpus_words: int, backoff: float):
     def scored(block: pa.Table, counted: pa.Table) -> pa.Table:
-        grams = _block_grams(block.column("text").cast(pa.binary()).to_pylist(), order)
-        keys = np.unique(np.concatenate(grams)) if grams else np.zeros(0, np.uint64)
+        texts = _block_words(block)
+        keys = _distinct_grams(texts, order)[0] if texts else np.zeros(0, np.uint64)
         by_part = _with(counted.sort_by("part"), "counts", _unpacked, np.int64).column("counts").to_pylist()
         totals = np.concatenate([np.frombuffer(x, np.int64) for x in by_part]) if by_part else np.zeros(0, np.int64)
-        words = [len((text or b"").split()) for text in block.column("text").cast(pa.binary()).to_pylist()]
-        sums = [backoff_scores(g, n, order, keys, totals, corpus_words, backoff) if n else None for g, n in zip(grams, words, strict=True)]
-        return pa.table({"id": block.column("id"), "n_words": pa.array(words, pa.int64()), "log_score": pa.array(sums, pa.float64())})
+        sums = [backoff_scores(_grams(x, order), len(x), order, keys, totals, corpus_words, backoff) if len(x) else None for x in texts]
+        return pa.table({"id": block.column("id"), "n_words": pa.array(map(len, texts), pa.int64()), "log_score": pa.array(sums, pa.float64())})
 
     return scored
 
@@ -138,7 +147,7 @@ def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str
     n_words = F.size(F.array_remove(F.split(F.col("text"), "[ \t-\r]+"), ""))
     size = texts.agg(F.sum(F.length("text")).alias("chars"), F.sum(F.when(F.col("text").isNotNull(), n_words)).alias("words")).first()
     blocks = max(1, -(-(size.chars or 0) // BLOCK_CHARS))
-    parts = max(-(-blocks // BLOCKS_PER_PART), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(PARTS_PER_BLOCK * blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
 
     # One query counts and scores, so that the texts are dealt and shuffled once.
