@@ -3,8 +3,10 @@
 Two fixed permutations of a universe of places make every signature
 coordinate: the first scatters a document's shingles, the second, shifted by
 one more place for each coordinate, ranks them. Documents that agree on a
-whole band of coordinates become candidates; links are confirmed on the full
-shingle sets.
+whole band of coordinates become candidates. The last two bytes of their
+shingles bound how many they share, which rules out most of those that are not
+similar; links are confirmed on the full shingle sets, which are sent for the
+remaining candidates alone.
 
 Equal shingle sets are merged before banding. A band's bucket is never
 expanded into all pairs: its members are compared with one leader each round,
@@ -95,8 +97,17 @@ def _signed(size: int):
 def _sets(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text or b"", size).view(np.int64) for text in batch.column(1).cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+            found = [shingle_set(text or b"", size) for text in batch.column(1).cast(pa.binary()).to_pylist()]
+            endings = [np.unique(shingles.astype(np.uint16)).view(np.int16) for shingles in found]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0),
+                    pa.array(map(len, found), pa.int32()),
+                    pa.array(endings, pa.list_(pa.int16())),
+                    pa.array([shingles.view(np.int64) for shingles in found], pa.list_(pa.int64())),
+                ],
+                ["id", "size", "endings", "shingles"],
+            )
 
     return sets
 
@@ -123,9 +134,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     buckets = _shared_buckets(distinct)
     wanted = saved(buckets.select(F.col("node").alias("id")).distinct(), "wanted")
+    # A few sets that nothing asks for cost less than sending the texts to a join.
     compared, _ = parted_by_keys(texts, "id", wanted)
-    set_schema = T.StructType([T.StructField("id", id_type), T.StructField("shingles", T.ArrayType(T.LongType()))])
-    sets = saved(compared.join(wanted, "id", "left_semi").mapInArrow(_sets(shingle_words), set_schema), "shingle-sets")
+    set_fields = [T.StructField("id", id_type), T.StructField("size", T.IntegerType())]
+    set_fields += [T.StructField("endings", T.ArrayType(T.ShortType())), T.StructField("shingles", T.ArrayType(T.LongType()))]
+    sets = saved(compared.mapInArrow(_sets(shingle_words), T.StructType(set_fields)), "shingle-sets")
 
     labels = saved(buckets.groupBy("node").agg(F.count("*").alias("shared")).withColumn("component", F.col("node")), "labels")
     before, last = None, False
@@ -172,8 +185,9 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
     """Bucket members (key, node, n) of all band keys that more than one shingle set has."""
     exploded = distinct.select(F.explode("keys").alias("key"), F.col("first_id").alias("node"), "n")
-    shared = exploded.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    return saved(exploded.join(saved(shared.select("key"), "shared-keys"), "key"), "buckets")
+    shared = saved(exploded.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
+    candidates, _ = parted_by_keys(exploded, "key", shared)
+    return saved(candidates.join(shared, "key"), "buckets")
 
 
 def _similar_sizes(percent: int):
@@ -252,9 +266,36 @@ def _block_links(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     asking = crowd.where("component != main").select("key", own("outside_slices").alias("row"), every("slices").alias("column"), F.lit(True).alias("asks"), "node", "component")
     asked = crowd.select("key", every("outside_slices").alias("row"), own("slices").alias("column"), F.lit(False).alias("asks"), "node", "component")
-    dealt = saved(asking.union(asked), "blocks").join(sets, F.col("node") == F.col("id")).drop("id")
+    dealt = saved(asking.union(asked), "blocks")
+    short = dealt.join(sets.select("id", "size", "endings"), F.col("node") == F.col("id")).drop("id")
+    likely = saved(short.groupBy("key", "row", "column").applyInArrow(_resembling(percent), dealt.schema), "likely-blocks")
+    full = likely.join(_sets_of(likely.select("node"), sets), F.col("node") == F.col("id")).drop("id")
     node_type = crowd.schema["component"].dataType
-    return dealt.groupBy("key", "row", "column").applyInArrow(_linked(percent), T.StructType([T.StructField("a", node_type), T.StructField("b", node_type)]))
+    return full.groupBy("key", "row", "column").applyInArrow(_linked(percent), T.StructType([T.StructField("a", node_type), T.StructField("b", node_type)]))
+
+
+def _sets_of(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The full shingle sets (id, shingles) of the nodes, and perhaps a few others."""
+    return parted_by_keys(sets.select("id", "shingles"), "id", saved(nodes.distinct(), "asked-sets"))[0]
+
+
+def _resembling(percent: int):
+    def resembling(block: pa.Table) -> pa.Table:
+        """The rows of those sets that may be similar to one of another component on the other side, by their endings."""
+        asks = block.column("asks").to_numpy()
+        rows, columns = np.flatnonzero(asks), np.flatnonzero(~asks)
+        found = np.zeros(len(asks), bool)
+        if len(rows) and len(columns):
+            endings, sizes = block.column("endings").combine_chunks(), block.column("size").to_numpy().astype(np.int64)
+            kinds = endings.value_lengths().to_numpy()
+            common = common_counts(endings.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), kinds), rows, columns)
+            common += (sizes - kinds)[rows][:, None]
+            of = block.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+            near = (100 * common >= percent * (sizes[rows][:, None] + sizes[columns] - common)) & (of[rows][:, None] != of[columns])
+            found[rows], found[columns] = near.any(axis=1), near.any(axis=0)
+        return block.drop_columns(["size", "endings"]).filter(pa.array(found))
+
+    return resembling
 
 
 def common_counts(shingles: np.ndarray, owners: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -294,15 +335,31 @@ def _linked(percent: int):
     return linked
 
 
+def _with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs with the columns of the sets of both nodes, as x_<column> and y_<column>."""
+    for side in ("x", "y"):
+        own = sets.select([F.col(c).alias(f"{side}_{c}") for c in sets.columns])
+        pairs = pairs.join(own, F.col(f"{side}.node") == F.col(f"{side}_id")).drop(f"{side}_id")
+    return pairs
+
+
+def _resembling_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that may be similar, by the endings of their shingles.
+
+    Shared shingles have shared endings. Those that have an ending in common
+    with another shingle of their set are counted as shared.
+    """
+    # Spark intersects arrays of integers without an object for each element, unlike those of shorts.
+    x, y = (F.col(c).cast("array<int>") for c in ("x_endings", "y_endings"))
+    most = F.size(F.array_intersect(x, y)) + F.col("x_size") - F.size("x_endings")
+    both = _with_both(pairs, sets.select("id", "size", "endings")).withColumn("most", most)
+    return both.where(100 * F.col("most") >= percent * (F.col("x_size") + F.col("y_size") - F.col("most"))).select("x", "y")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between the components of those pairs whose full shingle sets are similar enough."""
-    left = sets.select(F.col("id").alias("x_id"), F.col("shingles").alias("x_set"))
-    right = sets.select(F.col("id").alias("y_id"), F.col("shingles").alias("y_set"))
-    both = (
-        saved(pairs, "pairs")
-        .join(left, F.col("x.node") == F.col("x_id"))
-        .join(right, F.col("y.node") == F.col("y_id"))
-        .withColumn("common", F.size(F.array_intersect("x_set", "y_set")))
-    )
-    similar = 100 * F.col("common") >= percent * (F.size("x_set") + F.size("y_set") - F.col("common"))
+    likely = saved(_resembling_pairs(saved(pairs, "pairs"), sets, percent), "likely-pairs")
+    asked = _sets_of(likely.select("x.node").union(likely.select("y.node")), sets)
+    both = _with_both(likely, asked).withColumn("common", F.size(F.array_intersect("x_shingles", "y_shingles")))
+    similar = 100 * F.col("common") >= percent * (F.size("x_shingles") + F.size("y_shingles") - F.col("common"))
     return both.where(similar).select(F.col("x.component").alias("a"), F.col("y.component").alias("b")).distinct()

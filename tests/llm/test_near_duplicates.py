@@ -109,3 +109,30 @@ def test_parts_by_keys(spark, monkeypatch):
         touched, untouched = ([r.doc_id for r in part.collect()] for part in tables.parted_by_keys(rows, "doc_id", keys))
         assert sorted(x for x in touched + untouched if x is not None) == list(range(-500, 500))
         assert {i * 50 for i in range(-5, 5)} <= set(touched) and len(touched) < 20 and None in untouched
+
+
+def test_full_sets_are_sent_for_likely_links_only(spark, monkeypatch):
+    """Invented texts: edited copies that share about two thirds of their word pairs, and one pair of close copies."""
+    asked, saved = [], near_duplicates_module.saved
+
+    def watched(df, purpose):
+        table = saved(df, purpose)
+        if purpose == "asked-sets":
+            asked.extend(r[0] for r in table.collect())
+        return table
+
+    monkeypatch.setattr(near_duplicates_module, "saved", watched)
+    chance = random.Random(11)
+    rows = []
+    for i in range(40):
+        words = [f"w{x}" for x in range(200)]
+        for place in chance.sample(range(200), 11):
+            words[place] = f"x{chance.randrange(10**9)}"
+        rows.append((i, " ".join(words)))
+    rows.append((40, rows[7][1] + " end"))
+    for crowded in (8, 10**6):
+        monkeypatch.setattr(near_duplicates_module, "CROWDED", crowded)
+        asked.clear()
+        found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2)
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == all_pairs(rows, 2)
+        assert set(asked) == {7, 40}
